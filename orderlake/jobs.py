@@ -270,3 +270,76 @@ def bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_quarantine(d.raw, d.spec).select("source_file", "row_id", "reasons").where(
         F.size("reasons") > 0
     )
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.history import customer_history
+
+    return customer_history(OrderData(spark, folder).cleaned)
+
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.graph import customer_identity_resolution as resolve
+
+    return resolve(OrderData(spark, folder).cleaned)
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.approx import approx_distinct_orders_by_month as estimate
+
+    return estimate(OrderData(spark, folder).fact)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.approx import approx_delivery_days_quantiles as estimate
+
+    return estimate(OrderData(spark, folder).fact)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.approx import top_products_by_lines
+
+    return top_products_by_lines(OrderData(spark, folder).fact)
+
+
+def stratified_line_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    from orderlake.operators.approx import stratified_line_sample as sample
+    from orderlake.operators.silver import FACT_ORDER_COLUMNS
+
+    return sample(OrderData(spark, folder).cleaned.select("region", *FACT_ORDER_COLUMNS), fraction, seed)
+
+
+def _model_path(spark: SparkSession, name: str) -> str:
+    from orderlake.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.learning import loss_line_classifier as classify
+
+    return classify(OrderData(spark, folder).cleaned, model_path=_model_path(spark, "loss-line-classifier"))
+
+
+def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.learning import delivery_days_model as predict
+
+    return predict(OrderData(spark, folder).cleaned, model_path=_model_path(spark, "delivery-days-model"))
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.learning import customer_kmeans_segments as segment
+
+    return segment(OrderData(spark, folder).fact, model_path=_model_path(spark, "customer-segments"))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.forecast import monthly_sales_forecast as forecast
+
+    return forecast(OrderData(spark, folder).sales)
+
+
+def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.operators.forecast import customer_spend_forecast as forecast
+
+    return forecast(OrderData(spark, folder).fact, model_path=_model_path(spark, "customer-spend-forecast"))

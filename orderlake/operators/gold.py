@@ -109,11 +109,13 @@ def _fact_sales_cte() -> str:
 FACT_SALES_CTE = _fact_sales_cte()
 
 
-def with_star_sql(select: str) -> str:
+def with_star_sql(select: str, recursive_ctes: str | None = None) -> str:
     """A DuckDB query over ``order_lines`` with the typed, silver and star CTEs in scope."""
     from orderlake.operators.silver import SILVER_CTES
     from orderlake.operators.typed_lines import TYPED_LINES_CTE
 
+    if recursive_ctes:
+        return f"WITH RECURSIVE {TYPED_LINES_CTE},\n{SILVER_CTES},\n{FACT_SALES_CTE},\n{recursive_ctes}\n{select}"
     return f"WITH {TYPED_LINES_CTE},\n{SILVER_CTES},\n{FACT_SALES_CTE}\n{select}"
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from orderlake.operators.analytics import ANALYTICS_SQL
 from orderlake.operators.deliveries import DELIVERIES_SQL
-from orderlake.operators.gold import FACT_SALES_SQL
+from orderlake.operators.gold import FACT_SALES_SQL, with_star_sql
+from orderlake.operators.graph import CUSTOMER_IDENTITY_RESOLUTION_CTES, CUSTOMER_IDENTITY_RESOLUTION_TAIL
+from orderlake.operators.history import CUSTOMER_HISTORY_SCD2_TAIL
 from orderlake.operators.marts import MART_SQL
 from orderlake.operators.quality import QUALITY_SQL
 from orderlake.operators.silver import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
@@ -21,4 +23,8 @@ REFERENCE_SQL: dict[str, str] = {
     **QUALITY_SQL,
     **ANALYTICS_SQL,
     **DELIVERIES_SQL,
+    "customer_history_scd2": with_star_sql(CUSTOMER_HISTORY_SCD2_TAIL),
+    "customer_identity_resolution": with_star_sql(
+        CUSTOMER_IDENTITY_RESOLUTION_TAIL, recursive_ctes=CUSTOMER_IDENTITY_RESOLUTION_CTES
+    ),
 }
