@@ -343,3 +343,38 @@ def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.operators.forecast import customer_spend_forecast as forecast
 
     return forecast(OrderData(spark, folder).fact, model_path=_model_path(spark, "customer-spend-forecast"))
+
+
+# Jobs that write tables. Each run gets its own namespace prefix under the
+# shared checkpoint folder, so runs never see each other's tables.
+
+
+def run_catalog(spark: SparkSession, name: str):
+    """A fresh catalog (root and database prefix) for one run of a writing job."""
+    import uuid
+
+    from orderlake.session import scratch_path
+    from orderlake.sources.catalog import Catalog
+
+    catalog = Catalog(spark, scratch_path(spark, name), prefix=f"{name.replace('-', '_')}_{uuid.uuid4().hex[:8]}_")
+    catalog.ensure_layers()
+    return catalog
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the silver star from the raw lines (standing in for bronze); return the stored fact."""
+    from orderlake.plans.layers import silver_build as build
+
+    data = OrderData(spark, folder)
+    return build(run_catalog(spark, "silver-build"), data.raw, data.spec).tables["fact_orders"]
+
+
+def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver, then gold from the stored silver tables; return the stored fact_sales."""
+    from orderlake.plans.layers import gold_build as build_gold
+    from orderlake.plans.layers import silver_build as build_silver
+
+    data = OrderData(spark, folder)
+    catalog = run_catalog(spark, "gold-build")
+    build_silver(catalog, data.raw, data.spec)
+    return build_gold(catalog).tables["fact_sales"]

@@ -19,6 +19,8 @@ REFERENCE_SQL: dict[str, str] = {
     "dim_products": DIM_PRODUCTS_SQL,
     "dim_date": DIM_DATE_SQL,
     "fact_sales": FACT_SALES_SQL,
+    "silver_build": FACT_ORDERS_SQL,
+    "gold_build": FACT_SALES_SQL,
     **MART_SQL,
     **QUALITY_SQL,
     **ANALYTICS_SQL,
