@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import analytics, deliveries, marts, quality
 from orderlake.orders import OrderData
+from orderlake.sources.catalog import Catalog
 
 
 def typed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,24 +350,12 @@ def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # shared checkpoint folder, so runs never see each other's tables.
 
 
-def run_catalog(spark: SparkSession, name: str):
-    """A fresh catalog (root and database prefix) for one run of a writing job."""
-    import uuid
-
-    from orderlake.session import scratch_path
-    from orderlake.sources.catalog import Catalog
-
-    catalog = Catalog(spark, scratch_path(spark, name), prefix=f"{name.replace('-', '_')}_{uuid.uuid4().hex[:8]}_")
-    catalog.ensure_layers()
-    return catalog
-
-
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the silver star from the raw lines (standing in for bronze); return the stored fact."""
     from orderlake.plans.layers import silver_build as build
 
     data = OrderData(spark, folder)
-    return build(run_catalog(spark, "silver-build"), data.raw, data.spec).tables["fact_orders"]
+    return build(Catalog.fresh(spark, "silver-build"), data.raw, data.spec).tables["fact_orders"]
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +364,39 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.plans.layers import silver_build as build_silver
 
     data = OrderData(spark, folder)
-    catalog = run_catalog(spark, "gold-build")
+    catalog = Catalog.fresh(spark, "gold-build")
     build_silver(catalog, data.raw, data.spec)
     return build_gold(catalog).tables["fact_sales"]
+
+
+# Incremental merges: files are replayed in arrival order, one batch per arrival year.
+
+
+def silver_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all landed lines batch by batch into a row_id-keyed fact; return the final fact."""
+    from orderlake.plans.incremental import FactMerge, replay
+
+    data = OrderData(spark, folder)
+    merger = FactMerge(Catalog.fresh(spark, "fact-upsert"), data.spec)
+    replay(spark, data.raw, data.landing, "year", lambda batch: merger.merge(batch, data.landing))
+    return merger.fact()
+
+
+def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all landed lines batch by batch into the stored dimensions; return customers."""
+    from orderlake.plans.incremental import DimensionMerge, replay
+
+    data = OrderData(spark, folder)
+    merger = DimensionMerge(Catalog.fresh(spark, "dimension-upsert"), data.spec)
+    replay(spark, data.raw, data.landing, "year", merger.merge)
+    return merger.customers()
+
+
+def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Append silver and refresh gold batch by batch; return the final profitability mart."""
+    from orderlake.plans.incremental import IncrementalStar, replay
+
+    data = OrderData(spark, folder)
+    star = IncrementalStar(Catalog.fresh(spark, "gold-refresh"), data.spec)
+    replay(spark, data.raw, data.landing, "year", star.add_batch)
+    return star.catalog.read("gold", "agg_profitability_by_subcategory")

@@ -117,7 +117,8 @@ def typed_order_lines(raw: DataFrame, spec: LineSpec, keep: tuple[str, ...] = ("
     )
 
 
-def _typed_lines_sql() -> str:
+def typed_lines_sql(source: str = "order_lines") -> str:
+    """DuckDB CTE ``typed`` over a relation with the raw order-line columns."""
     from orderlake.functions.parsing import sql_number_body, sql_parse_number, sql_parse_us_date
 
     return f"""typed AS (
@@ -135,9 +136,9 @@ def _typed_lines_sql() -> str:
     TRY_CAST({sql_number_body('sales')} AS DECIMAL(18,4)) AS sales_dec,
     TRY_CAST({sql_number_body('profit')} AS DECIMAL(18,4)) AS profit_dec,
     TRY_CAST({sql_number_body('discount')} AS DECIMAL(18,4)) AS discount_dec
-  FROM order_lines)"""
+  FROM {source})"""
 
 
 # DuckDB reference for typed_order_lines, as a CTE named ``typed``.
-TYPED_LINES_CTE = _typed_lines_sql()
+TYPED_LINES_CTE = typed_lines_sql()
 TYPED_ORDER_LINES_SQL = f"WITH {TYPED_LINES_CTE}\nSELECT * EXCLUDE (sales_dec, profit_dec, discount_dec) FROM typed"

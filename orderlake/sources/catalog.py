@@ -31,6 +31,16 @@ class Catalog:
     prefix: str = ""
     table_format: str = "parquet"
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, name: str) -> "Catalog":
+        """A catalog of its own for one run: a new folder under the shared checkpoint
+        folder and a unique database prefix, with the layers created."""
+        from orderlake.session import scratch_path
+
+        catalog = cls(spark, scratch_path(spark, name), prefix=f"{name.replace('-', '_')}_{uuid.uuid4().hex[:8]}_")
+        catalog.ensure_layers()
+        return catalog
+
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
