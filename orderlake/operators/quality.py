@@ -194,7 +194,16 @@ def _quality_sql() -> dict[str, str]:
     def bad_date(c: str) -> str:
         return f"({c} IS NOT NULL AND {sql_parse_us_date(c)} IS NULL)"
 
+    def bad_number(c: str) -> str:
+        return f"({c} IS NOT NULL AND {sql_parse_number(c)} IS NULL)"
+
+    checks = [("discount", bad_number("discount")), ("order_date", bad_date("order_date")),
+              ("profit", bad_number("profit")), ("quantity", f"NOT coalesce({qty} > 0, false)"),
+              ("sales", bad_number("sales")), ("ship_date", bad_date("ship_date"))]
+    reasons = "list_filter([" + ", ".join(f"CASE WHEN {c} THEN '{n}' END" for n, c in checks) + "], lambda x: x IS NOT NULL)"
     return {
+        "bad_line_quarantine": f"SELECT source_file, row_id, reasons FROM (SELECT *, {reasons} AS reasons "
+        "FROM order_lines) WHERE len(reasons) > 0",
         "filter_audit": with_star_sql(
             "SELECT count(*) AS rows_before, count(*) FILTER (WHERE order_quantity > 0) AS rows_after, "
             "count(*) FILTER (WHERE NOT coalesce(order_quantity > 0, false)) AS rows_removed FROM typed"

@@ -12,6 +12,7 @@ from orderlake.operators.quality import QUALITY_SQL
 from orderlake.operators.silver import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
 from orderlake.operators.typed_lines import TYPED_ORDER_LINES_SQL
 from orderlake.plans.incremental import MERGE_SQL
+from orderlake.streaming.intake import STREAMING_SQL
 
 REFERENCE_SQL: dict[str, str] = {
     "typed_order_lines": TYPED_ORDER_LINES_SQL,
@@ -27,6 +28,7 @@ REFERENCE_SQL: dict[str, str] = {
     **ANALYTICS_SQL,
     **DELIVERIES_SQL,
     **MERGE_SQL,
+    **STREAMING_SQL,
     "customer_history_scd2": with_star_sql(CUSTOMER_HISTORY_SCD2_TAIL),
     "customer_identity_resolution": with_star_sql(
         CUSTOMER_IDENTITY_RESOLUTION_TAIL, recursive_ctes=CUSTOMER_IDENTITY_RESOLUTION_CTES
