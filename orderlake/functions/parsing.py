@@ -28,8 +28,8 @@ def parse_us_date(text: Column, fmt: str = US_DATE_FORMAT) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Finite double spelled by the text, else NULL (never raises)."""
-    body = F.regexp_extract(text, NUMBER_SHAPE, 1)
-    value = F.when(text.rlike(NUMBER_SHAPE), body.try_cast("double"))
+    # regexp_extract gives '' when the shape does not match, and '' casts to NULL.
+    value = F.regexp_extract(text, NUMBER_SHAPE, 1).try_cast("double")
     return F.when(F.abs(value) <= F.lit(_MAX_FINITE), value)
 
 

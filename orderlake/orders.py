@@ -15,6 +15,10 @@ from orderlake.operators.typed_lines import LineSpec, typed_order_lines
 from orderlake.sources.tables import COLUMN_SPECS, LANDING_FILES, ORDER_LINES, read_table
 
 
+# The column spec is a fixed, tiny table: read it once per folder and process.
+_SPEC_CACHE: dict[str, LineSpec] = {}
+
+
 class OrderData:
     """Raw tables of a folder and the star schema derived from them."""
 
@@ -36,7 +40,9 @@ class OrderData:
 
     @cached_property
     def spec(self) -> LineSpec:
-        return LineSpec.from_table(self.specs)
+        if self.folder not in _SPEC_CACHE:
+            _SPEC_CACHE[self.folder] = LineSpec.from_table(self.specs)
+        return _SPEC_CACHE[self.folder]
 
     @cached_property
     def typed(self) -> DataFrame:
