@@ -56,19 +56,50 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
     return rounded_quotient(part * F.lit(100), whole, places)
 
 
+# Per-line results use 64-bit integers in units of 10^-MONEY_SCALE: exact for any
+# measure below this bound (the double carries the decimal text exactly enough to
+# round back to it), and several times faster than wide decimal arithmetic.
+# Larger values take the decimal path.
+_LONG_SAFE = 10**14
+
+
+def scaled_units(value: Column) -> Column:
+    """A double measure in integer units of 10^-MONEY_SCALE (exact below ``_LONG_SAFE``)."""
+    return F.round(value * F.lit(float(10**MONEY_SCALE))).cast("long")
+
+
+def _half_up_long(n: Column, d: Column) -> Column:
+    """round(n / d) half away from zero for longs (d != 0)."""
+    magnitude = F.call_function("div", F.lit(2) * F.abs(n) + F.abs(d), F.lit(2) * F.abs(d))
+    return F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
+
+
+def _in_long_range(*values: Column) -> Column:
+    cond = None
+    for v in values:
+        c = F.abs(v) < F.lit(float(_LONG_SAFE) / 10**MONEY_SCALE)
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def line_margin_pct(profit: Column, sales: Column, places: int = 2) -> Column:
     """Line profit margin in percent from double measures.
 
     0 when sales is 0 or NULL, else 100 * profit / sales (NULL when profit is).
     """
-    return F.when(sales.isNull() | (sales == 0), F.lit(0.0)).otherwise(
-        percent(money(profit), money(sales), places)
-    )
+    p, s = scaled_units(profit), scaled_units(sales)
+    fast = _half_up_long(p * F.lit(100 * 10**places), s).cast("double") / F.lit(float(10**places))
+    exact = F.when(_in_long_range(profit, sales), fast).otherwise(percent(money(profit), money(sales), places))
+    return F.when(sales.isNull() | (sales == 0), F.lit(0.0)).otherwise(exact)
 
 
 def discounted(amount: Column, rate: Column, places: int = 2) -> Column:
     """``amount * (1 - rate)`` from double measures, rounded exactly; NULL if either is NULL."""
-    return round_to_double(money(amount) * (F.lit(1) - money(rate)), places)
+    unit = 10**MONEY_SCALE
+    product = scaled_units(amount) * (F.lit(unit) - scaled_units(rate))
+    fast = _half_up_long(product, F.lit(unit * unit // 10**places)).cast("double") / F.lit(float(10**places))
+    slow = round_to_double(money(amount) * (F.lit(1) - money(rate)), places)
+    return F.when(_in_long_range(amount) & (F.abs(rate) <= F.lit(1.0)), fast).otherwise(slow)
 
 
 def exact_sum(value: Column) -> Column:

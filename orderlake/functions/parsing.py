@@ -16,7 +16,7 @@ US_DATE_FORMAT = "M/d/yyyy"
 
 # A plain or exponent decimal number with an optional sign; blanks around it
 # are allowed. Thousands separators, '%', words and NaN/Infinity do not match.
-NUMBER_SHAPE = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_SHAPE = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 _MAX_FINITE = 1.7976931348623157e308
 
@@ -28,8 +28,9 @@ def parse_us_date(text: Column, fmt: str = US_DATE_FORMAT) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Finite double spelled by the text, else NULL (never raises)."""
-    # regexp_extract gives '' when the shape does not match, and '' casts to NULL.
-    value = F.regexp_extract(text, NUMBER_SHAPE, 1).try_cast("double")
+    # The cast trims the surrounding blanks the shape allows; a huge exponent
+    # overflows to infinity, which is not a finite number.
+    value = F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
     return F.when(F.abs(value) <= F.lit(_MAX_FINITE), value)
 
 

@@ -15,6 +15,12 @@ from orderlake.orders import OrderData
 from orderlake.sources.catalog import Catalog
 
 
+def _stored(spark: SparkSession, job: str, layer: str, table: str, df: DataFrame, order: list | None = None) -> DataFrame:
+    """Write ``df`` as ``layer.table`` in a catalog of this run and return the stored table."""
+    stored = Catalog.fresh(spark, job).write(df, layer, table)
+    return stored.orderBy(*order) if order else stored
+
+
 def typed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record with business names and typed dates and measures."""
     return OrderData(spark, folder).typed
@@ -37,11 +43,15 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return OrderData(spark, folder).sales
+    """The wide gold fact, stored as gold.fact_sales."""
+    return _stored(spark, "fact-sales", "gold", "fact_sales", OrderData(spark, folder).sales)
 
 
 def profitability_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.profitability_by_subcategory(OrderData(spark, folder).sales)
+    """Stored as gold.agg_profitability_by_subcategory; presented worst margin first."""
+    prof = marts.profitability(OrderData(spark, folder).sales)
+    return _stored(spark, "profitability", "gold", "agg_profitability_by_subcategory", prof,
+                   [F.col("profit_margin_pct").asc_nulls_first(), *marts.SUBCATEGORY])
 
 
 def lowest_margin_subcategories(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +59,10 @@ def lowest_margin_subcategories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.shipping_performance(OrderData(spark, folder).sales)
+    """Stored as gold.agg_shipping_performance_by_region; presented by region, then mean days."""
+    ship = marts.shipping_performance(OrderData(spark, folder).sales)
+    return _stored(spark, "shipping", "gold", "agg_shipping_performance_by_region", ship,
+                   [F.col("region").asc_nulls_first(), F.col("average_delivery_days").asc_nulls_first()])
 
 
 def shipping_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +82,9 @@ def customer_spend_latest_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_latest_year(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.top_customers(_latest_year_spend(OrderData(spark, folder)))
+    """Stored as gold.agg_top_customers_by_spend; presented by rank."""
+    top = marts.top_customers(_latest_year_spend(OrderData(spark, folder)))
+    return _stored(spark, "top-customers", "gold", "agg_top_customers_by_spend", top, ["rank"])
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +99,10 @@ def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def removed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the quantity rule removes, stored as the quarantine table silver.removed_lines."""
     data = OrderData(spark, folder)
-    return quality.removed_lines(data.raw, data.spec.raw_name_of("order_quantity"))
+    removed = quality.removed_lines(data.raw, data.spec.raw_name_of("order_quantity"))
+    return _stored(spark, "removed-lines", "silver", "removed_lines", removed)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,16 +284,23 @@ def shipping_by_order_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine lines with parse or quantity failures; build silver from the accepted rest.
+
+    Returns the stored quarantine (bronze.line_quarantine).
+    """
+    from orderlake.plans.layers import quarantine_then_build
+
     d = OrderData(spark, folder)
-    return quality.line_quarantine(d.raw, d.spec).select("source_file", "row_id", "reasons").where(
-        F.size("reasons") > 0
-    )
+    catalog = Catalog.fresh(spark, "line-quarantine")
+    quarantine, _ = quarantine_then_build(catalog, d.raw, d.spec)
+    return quarantine
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.operators.history import customer_history
 
-    return customer_history(OrderData(spark, folder).cleaned)
+    history = customer_history(OrderData(spark, folder).cleaned)
+    return _stored(spark, "customer-history", "silver", "customer_history", history)
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,13 +343,15 @@ def _model_path(spark: SparkSession, name: str) -> str:
 def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.operators.learning import loss_line_classifier as classify
 
-    return classify(OrderData(spark, folder).cleaned, model_path=_model_path(spark, "loss-line-classifier"))
+    scored = classify(OrderData(spark, folder).cleaned, model_path=_model_path(spark, "loss-line-classifier"))
+    return _stored(spark, "loss-line-classifier", "gold", "loss_line_scores", scored)
 
 
 def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.operators.learning import delivery_days_model as predict
 
-    return predict(OrderData(spark, folder).cleaned, model_path=_model_path(spark, "delivery-days-model"))
+    predicted = predict(OrderData(spark, folder).cleaned, model_path=_model_path(spark, "delivery-days-model"))
+    return _stored(spark, "delivery-days-model", "gold", "delivery_day_predictions", predicted)
 
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,15 +167,37 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def customer_running_spend(fact: DataFrame) -> DataFrame:
-    """Cumulative exact sales per customer key in (order_date, row_id) order, ties sharing a value."""
-    w = (
-        Window.partitionBy("customer_key")
-        .orderBy(F.col("order_date").asc_nulls_first(), F.col("row_id").asc_nulls_first())
+    """Cumulative exact sales per customer key in (order_date, row_id) order, ties sharing a value.
+
+    A whole customer in one ordered window would put a hot account into one
+    task. The scan is split by customer-day instead: a window inside each
+    (customer, day) gives the running sum within the day, and a window over
+    per-day totals (one row per calendar day of a customer) gives the offset
+    of all earlier days. NULL order dates form the first "day".
+    """
+    lines = fact.select(
+        "customer_key", "row_id", "order_date", "sales_amount",
+        F.col("sales_amount").cast("decimal(18,4)").alias("_s"),
+    )
+    in_day = (
+        Window.partitionBy("customer_key", "order_date")
+        .orderBy(F.col("row_id").asc_nulls_first())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return fact.select(
-        "customer_key", "row_id", "order_date", "sales_amount",
-        F.sum(F.col("sales_amount").cast("decimal(18,4)")).over(w).cast("double").alias("running_sales"),
+    lines = lines.withColumn("_in_day", F.sum("_s").over(in_day))
+    days = lines.groupBy("customer_key", "order_date").agg(F.sum("_s").alias("_day_total"))
+    earlier = (
+        Window.partitionBy("customer_key")
+        .orderBy(F.col("order_date").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = days.withColumn("_before", F.sum("_day_total").over(earlier)).drop("_day_total")
+    same_day = [lines["customer_key"].eqNullSafe(days["customer_key"]), lines["order_date"].eqNullSafe(days["order_date"])]
+    joined = lines.join(days, same_day).drop(days["customer_key"]).drop(days["order_date"])
+    running = F.when(F.col("_before").isNull(), F.col("_in_day")).when(
+        F.col("_in_day").isNull(), F.col("_before")).otherwise(F.col("_before") + F.col("_in_day"))
+    return joined.select(
+        "customer_key", "row_id", "order_date", "sales_amount", running.cast("double").alias("running_sales")
     )
 
 

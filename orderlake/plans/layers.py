@@ -121,6 +121,24 @@ def run_all_layers(
 
 
 QUARANTINE_TABLE = "rejected_file_records"
+LINE_QUARANTINE_TABLE = "line_quarantine"
+
+
+def quarantine_then_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec) -> tuple[DataFrame, JobResult]:
+    """Write the lines that fail parsing or the quantity rule to a quarantine with their
+    reasons, then build silver from the accepted lines only.
+
+    Accepted plus quarantined equals the input: both come from one flagged
+    projection, split by whether its reason list is empty.
+    """
+    from orderlake.operators.quality import line_quarantine
+
+    flagged = line_quarantine(bronze, spec)
+    quarantine = catalog.write(
+        flagged.where(F.size("reasons") > 0).select("source_file", "row_id", "reasons"), "bronze", LINE_QUARANTINE_TABLE
+    )
+    accepted = flagged.where(F.size("reasons") == 0).drop("reasons")
+    return quarantine, silver_build(catalog, accepted, spec)
 
 
 def file_status(manifest: DataFrame, spec: LineSpec) -> DataFrame:
