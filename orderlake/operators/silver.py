@@ -98,12 +98,40 @@ def distinct_tuples(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def dim_customers(cleaned: DataFrame) -> DataFrame:
-    return distinct_tuples(cleaned, CUSTOMER_COLUMNS)
+class DimensionKeyConflict(ValueError):
+    """A surrogate key maps to more than one attribute tuple."""
 
 
-def dim_products(cleaned: DataFrame) -> DataFrame:
-    return distinct_tuples(cleaned, PRODUCT_COLUMNS)
+def build_dimension(df: DataFrame, columns: list[str], on_conflict: str = "keep") -> DataFrame:
+    """Distinct attribute tuples keyed by ``columns[0]``.
+
+    ``keep`` (default) keeps every distinct tuple, so a key can have several rows;
+    ``first`` keeps, per non-NULL key, the smallest tuple (a partial ``min`` over a
+    struct, not a sort); ``error`` raises :class:`DimensionKeyConflict` when any
+    non-NULL key has two tuples (this runs one aggregate).
+    """
+    tuples = distinct_tuples(df, columns)
+    key, attrs = columns[0], columns[1:]
+    if on_conflict == "keep":
+        return tuples
+    if on_conflict == "first":
+        keyed = tuples.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*attrs)).alias("_t"))
+        first = keyed.select(key, *[F.col(f"_t.{a}").alias(a) for a in attrs])
+        return first.unionByName(tuples.where(F.col(key).isNull()))
+    if on_conflict == "error":
+        conflicts = tuples.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").limit(5).collect()
+        if conflicts:
+            raise DimensionKeyConflict(f"{key} values with several rows: {[r[0] for r in conflicts]}")
+        return tuples
+    raise ValueError(f"on_conflict must be keep, first or error, not {on_conflict!r}")
+
+
+def dim_customers(cleaned: DataFrame, on_conflict: str = "keep") -> DataFrame:
+    return build_dimension(cleaned, CUSTOMER_COLUMNS, on_conflict)
+
+
+def dim_products(cleaned: DataFrame, on_conflict: str = "keep") -> DataFrame:
+    return build_dimension(cleaned, PRODUCT_COLUMNS, on_conflict)
 
 
 def observed_dates(cleaned: DataFrame, columns: tuple[str, ...] = ("order_date", "ship_date")) -> DataFrame:

@@ -126,3 +126,50 @@ def test_half_away_from_zero(spark):
     got = [df.where(F.col("p") == p).where((F.col("n") == n) & (F.col("d") == d))
            .select(rounded_quotient(F.col("n"), F.col("d"), p)).first()[0] for n, d, p, _ in cases]
     assert got == [c[3] for c in cases]
+
+
+def test_dimension_conflict_policies(spark):
+    from tests.fixtures import GOLDEN_LINES
+
+    rows = [tuple(r) for r in GOLDEN_LINES]
+    rows[2] = rows[2][:16] + ("Desk Chair v2",) + rows[2][17:]
+    spec = line_spec(spark)
+    cleaned = silver.cleaned_lines(typed_order_lines(raw_lines(spark, rows), spec), spec.defaults)
+    first = silver.dim_products(cleaned, on_conflict="first")
+    assert first.count() == 3
+    assert first.where("product_id_raw = 'P-1'").first().product_name == "Desk Chair"
+    sales = gold.fact_sales(silver.fact_orders(cleaned), silver.dim_customers(cleaned), first)
+    assert sales.count() == 6
+    assert marts.kpi_summary(sales).first()["Total Revenue"] == 650.0
+    with pytest.raises(silver.DimensionKeyConflict):
+        silver.dim_products(cleaned, on_conflict="error")
+
+
+def test_latest_year_from_orders(spark):
+    """A December order shipped in a year without orders empties the default ranking."""
+    from tests.fixtures import GOLDEN_LINES
+
+    rows = [tuple(r) for r in GOLDEN_LINES]
+    rows[3] = rows[3][:3] + ("1/2/2021",) + rows[3][4:]
+    spec = line_spec(spark)
+    cleaned = silver.cleaned_lines(typed_order_lines(raw_lines(spark, rows), spec), spec.defaults)
+    dates = silver.dim_date(cleaned)
+    sales = gold.fact_sales(silver.fact_orders(cleaned), silver.dim_customers(cleaned), silver.dim_products(cleaned))
+
+    def spend(latest):
+        return marts.top_customers(marts.customer_spend(marts.in_latest_year(sales, latest)))
+
+    assert spend(marts.latest_year(dates)).count() == 0
+    assert spend(marts.latest_year(dates, sales=sales)).count() == 3
+    assert spend(marts.latest_year(dates, year=2019)).count() == 1
+
+
+def test_header_helpers(spark):
+    from orderlake.sources.landing import normalize_headers, rename_columns
+
+    df = spark.createDataFrame([(1, 2)], "`Row ID` int, ` Order Date` int")
+    assert normalize_headers(df).columns == ["Row_ID", "Order_Date"]
+    with pytest.raises(ValueError, match="Row_ID"):
+        normalize_headers(spark.createDataFrame([(1, 2)], "`Row ID` int, `Row_ID` int"))
+    with pytest.raises(ValueError, match="Quantity"):
+        rename_columns(df, {"Quantity": "order_quantity"})
