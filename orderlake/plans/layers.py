@@ -60,7 +60,7 @@ def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_sc
             "dim_products": silver.dim_products(cleaned),
             "dim_date": silver.dim_date(cleaned),
         }
-        tables = {n: catalog.write(df, "silver", n, replace_schema=replace_schema) for n, df in built.items()}
+        tables = catalog.write_all({("silver", n): df for n, df in built.items()}, replace_schema=replace_schema)
         null_checks = quality.null_counts(cleaned).collect()
     finally:
         cleaned.unpersist()
@@ -83,9 +83,9 @@ def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     Spark's planner broadcast it; customers and products grow with the data,
     so their join strategy is left to the planner and AQE.
     """
-    tables: dict[str, DataFrame] = {}
-    for src, dst in GOLD_DIMENSIONS.items():
-        tables[dst] = catalog.write(catalog.read("silver", src), "gold", dst, replace_schema=replace_schema)
+    tables = catalog.write_all(
+        {("gold", dst): catalog.read("silver", src) for src, dst in GOLD_DIMENSIONS.items()}, replace_schema
+    )
     sales = gold.fact_sales(
         catalog.read("silver", "fact_orders"), tables["dim_customer"], tables["dim_product"], tables["dim_date"]
     )
@@ -96,8 +96,7 @@ def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
         "agg_shipping_performance_by_region": marts.shipping_performance(sales),
         "agg_top_customers_by_spend": marts.top_customers(marts.customer_spend(marts.in_latest_year(sales, latest))),
     }
-    for name, df in built.items():
-        tables[name] = catalog.write(df, "gold", name, replace_schema=replace_schema)
+    tables.update(catalog.write_all({("gold", n): df for n, df in built.items()}, replace_schema))
     checks = {"kpi_summary": marts.kpi_summary(sales), "table_row_counts": quality.row_counts(tables)}
     return JobResult(tables, checks)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,5 +80,16 @@ class Catalog:
         return self.read(layer, table)
 
 
+    def write_all(self, tables: dict[tuple[str, str], DataFrame], replace_schema: bool = False) -> dict[str, DataFrame]:
+        """Write independent tables concurrently (one Spark job per table, submitted
+        from separate threads) and return the stored tables by table name."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {
+                table: pool.submit(self.write, df, layer, table, replace_schema)
+                for (layer, table), df in tables.items()
+            }
+            return {table: f.result() for table, f in futures.items()}
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]

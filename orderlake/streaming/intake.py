@@ -101,7 +101,7 @@ ARRIVAL_SCHEMA = StructType(
 )
 
 
-def run_arrival_kpis(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int | None = 1) -> DataFrame:
+def run_arrival_kpis(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int | None = None) -> DataFrame:
     """Process all available drops (resuming from the checkpoint); return the current table."""
     out = run.output("arrival_kpis")
     query = (
@@ -140,7 +140,7 @@ WEEK_SCHEMA = StructType(
 
 
 def run_shipping_by_order_week(
-    spark: SparkSession, source: str, run: StreamRun, spec: LineSpec, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, run: StreamRun, spec: LineSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     out = run.output("shipping_by_order_week")
     query = (
@@ -185,7 +185,7 @@ def run_line_dedup(spark: SparkSession, source: str, run: StreamRun) -> DataFram
 
 
 def run_quarantine(
-    spark: SparkSession, source: str, run: StreamRun, spec: LineSpec, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, run: StreamRun, spec: LineSpec, files_per_batch: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split the stream into accepted lines and a quarantine with reasons (two file sinks)."""
     flagged = line_quarantine(line_stream(spark, source, files_per_batch), spec)
