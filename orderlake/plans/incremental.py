@@ -61,7 +61,13 @@ def bucket_of(row_id: F.Column, buckets: int) -> F.Column:
 
 @dataclass
 class FactMerge:
-    """The silver fact kept current by row_id, as newly landed lines are merged."""
+    """The silver fact kept current by row_id, as newly landed lines are merged.
+
+    Two tables partitioned by a hash bucket of row_id: the current raw version of
+    each row_id, and its fact row with a ``_kept`` flag (false when the current
+    version fails the quantity rule, so the line is deleted from the fact view
+    while its bucket keeps a row). A batch rewrites only the buckets it touches.
+    """
 
     catalog: Catalog
     spec: LineSpec
@@ -82,8 +88,13 @@ class FactMerge:
                 df.limit(0).write.format("parquet").partitionBy("bucket").saveAsTable(self.catalog.name("silver", table))
 
     def _fact_rows(self, versions: DataFrame) -> DataFrame:
+        """Fact rows of current versions, with ``_kept`` false for lines the quantity rule
+        removes: a tombstone, so a bucket never empties and deletes need no partition drop."""
         typed = typed_order_lines(versions, self.spec, keep=("bucket",))
-        return silver.cleaned_lines(typed, self.spec.defaults).select(*silver.FACT_ORDER_COLUMNS, "bucket")
+        keyed = silver.with_keys(silver.fill_defaults(typed, self.spec.defaults))
+        return keyed.select(
+            *silver.FACT_ORDER_COLUMNS, silver.quantity_kept(F.col("order_quantity")).alias("_kept"), "bucket"
+        )
 
     def merge(self, lines: DataFrame, landing: DataFrame) -> int:
         """Merge one batch of raw records; returns how many had a NULL row_id (not merged)."""
@@ -103,26 +114,39 @@ class FactMerge:
         )
         # Stage the touched buckets, then swap them in: a table cannot be read and
         # overwritten by one query.
-        staging = scratch_path(self.spark, "merge-staging")
-        merged.write.parquet(staging)
-        merged = self.spark.read.parquet(staging)
-        self._overwrite_buckets(self.versions_table, merged.select(*stored.columns))
-        fact = self._fact_rows(merged)
-        self._overwrite_buckets(self.fact_table, fact, clear=[r[0] for r in touched.collect()])
+        merged = _stage(merged, "merge-staging")
+        self._overwrite_buckets(self.versions_table, merged)
+        self._overwrite_buckets(self.fact_table, self._fact_rows(merged))
         return null_ids
 
-    def _overwrite_buckets(self, table: str, df: DataFrame, clear: list[int] | None = None) -> None:
+    def _overwrite_buckets(self, table: str, df: DataFrame) -> None:
+        """Replace exactly the buckets present in ``df`` (dynamic partition overwrite)."""
         name = self.catalog.name("silver", table)
         target_cols = self.spark.table(name).columns
-        df.select(*target_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
-        if clear:
-            present = {r[0] for r in self.spark.table(name).select("bucket").distinct().collect()}
-            written = {r[0] for r in df.select("bucket").distinct().collect()}
-            for b in sorted(set(clear) & present - written):
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (bucket={int(b)})")
+        with _dynamic_partition_overwrite(self.spark):
+            df.select(*target_cols).write.mode("overwrite").insertInto(name)
 
     def fact(self) -> DataFrame:
-        return self.catalog.read("silver", self.fact_table).select(*silver.FACT_ORDER_COLUMNS)
+        return self.catalog.read("silver", self.fact_table).where("_kept").select(*silver.FACT_ORDER_COLUMNS)
+
+
+class _dynamic_partition_overwrite:
+    """Session setting for an overwrite that replaces only the partitions written."""
+
+    KEY = "spark.sql.sources.partitionOverwriteMode"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get(self.KEY, None)
+        self.spark.conf.set(self.KEY, "dynamic")
+
+    def __exit__(self, *exc):
+        if self.previous is None:
+            self.spark.conf.unset(self.KEY)
+        else:
+            self.spark.conf.set(self.KEY, self.previous)
 
 
 @dataclass
