@@ -24,27 +24,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a small scan over all cores; leave large scans alone.
 
-    A file's row group is the smallest unit a Parquet scan splits, so a small
-    table can arrive as one busy task. When the planner's size estimate is
-    below what the file splitter would spread over the cluster anyway
-    (``maxPartitionBytes`` per core), a round-robin repartition to the default
-    parallelism costs a tiny shuffle and lets every core parse. Large inputs
-    already have many splits and are never reshuffled.
+    A Parquet scan splits files at row-group boundaries, so a small table can
+    arrive as one or two busy tasks. When the scan yields fewer partitions than
+    the session has cores, a round-robin repartition to the default parallelism
+    costs a tiny shuffle and lets every core parse. A large input already has
+    at least that many splits and is never reshuffled.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < split * cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def _bytes(text: str) -> int:
-    text = text.strip().lower()
-    units = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-    if text.endswith("b"):
-        text = text[:-1]
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
