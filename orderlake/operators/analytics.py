@@ -144,14 +144,17 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 2) -> DataFrame:
 
     Pairs are generated per order from its distinct products (a self-join on
     order_id), so the work is the sum of squared basket sizes, not all pairs of
-    products. Pair counts are partially aggregated before their shuffle.
+    products. A pair can only reach ``min_orders`` if each of its products does,
+    so rarer products are dropped before pairing (exact pruning). Pair counts are
+    partially aggregated before their shuffle.
     """
     baskets = fact.where(F.col("order_id").isNotNull() & F.col("product_key").isNotNull()).select(
         "order_id", "product_key"
     ).distinct()
     singles = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
-    a = baskets.select("order_id", F.col("product_key").alias("product_key_a"))
-    b = baskets.select("order_id", F.col("product_key").alias("product_key_b"))
+    frequent = baskets.join(singles.where(F.col("orders") >= min_orders).select("product_key"), "product_key", "left_semi")
+    a = frequent.select("order_id", F.col("product_key").alias("product_key_a"))
+    b = frequent.select("order_id", F.col("product_key").alias("product_key_b"))
     pairs = (
         a.join(b, "order_id")
         .where(F.col("product_key_a") < F.col("product_key_b"))
