@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlake.functions.parsing import normalize_header_name, normalize_header_text
+from orderlake.session import ship_package
 
 # The 21 raw record fields in standard CSV order (the record content).
 RECORD_FIELDS = [
@@ -153,6 +154,7 @@ def customer_name_variants(raw: DataFrame) -> DataFrame:
     Names are first reduced to distinct raw texts with their line counts (a
     partial aggregate), so the Python normalizer sees each text once.
     """
+    ship_package(raw.sparkSession)
     names = raw.where(F.col("customer_name").isNotNull()).groupBy(F.col("customer_name").alias("raw_name")).agg(
         F.count(F.lit(1)).alias("lines")
     )
