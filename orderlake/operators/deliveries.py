@@ -184,7 +184,21 @@ def _deliveries_sql() -> dict[str, str]:
 
     fields = ", ".join(RECORD_FIELDS)
     norm = "replace(trim(x, ' '), ' ', '_')"
+    std = ("(SELECT list(replace(trim(source_header, ' '), ' ', '_') ORDER BY col_no) FROM column_specs)")
+    names = f"list_transform(string_split(header_text, ','), lambda x: {norm})"
+    validation = f"""SELECT file_name,
+  list_sort(list_filter(s, lambda x: NOT list_contains(n, x))) AS missing,
+  list_sort(list_distinct(list_filter(n, lambda x: NOT list_contains(s, x)))) AS extra,
+  list_sort(list_distinct(list_filter(n, lambda x: len(list_filter(n, lambda y: y = x)) > 1))) AS duplicated,
+  list_transform(list_filter(n, lambda x: list_contains(s, x)), lambda x: list_position(s, x))
+    <> list_sort(list_transform(list_filter(n, lambda x: list_contains(s, x)), lambda x: list_position(s, x))) AS reordered
+FROM (SELECT file_name, {names} AS n, {std} AS s FROM landing_files)"""
     return {
+        "header_validation": validation,
+        "customer_name_variants": """SELECT normalized_name, raw_name, lines FROM (
+  SELECT lower(trim(nfc_normalize(raw_name))) AS normalized_name, raw_name, lines FROM (
+    SELECT customer_name AS raw_name, count(*) AS lines FROM order_lines WHERE customer_name IS NOT NULL GROUP BY ALL))
+QUALIFY count(*) OVER (PARTITION BY normalized_name) >= 2""",
         "header_normalization": f"""SELECT file_name, CAST(i AS INTEGER) AS col_no, x AS raw_name, {norm} AS normalized_name
 FROM (SELECT file_name, unnest(string_split(header_text, ',')) AS x,
              unnest(range(1, len(string_split(header_text, ',')) + 1)) AS i FROM landing_files)""",

@@ -201,7 +201,25 @@ def _quality_sql() -> dict[str, str]:
               ("profit", bad_number("profit")), ("quantity", f"NOT coalesce({qty} > 0, false)"),
               ("sales", bad_number("sales")), ("ship_date", bad_date("ship_date"))]
     reasons = "list_filter([" + ", ".join(f"CASE WHEN {c} THEN '{n}' END" for n, c in checks) + "], lambda x: x IS NOT NULL)"
+    from orderlake.operators.deliveries import DELIVERIES_SQL
+
+    def count_if(cond: str) -> str:
+        return f"count(*) FILTER (WHERE {cond})"
+
+    scorecard = f"""SELECT l.file_name, l.arrived_at, l.source_system, coalesce(c.lines, 0) AS lines,
+  coalesce(c.bad_order_dates, 0) AS bad_order_dates, coalesce(c.bad_ship_dates, 0) AS bad_ship_dates,
+  coalesce(c.removed_by_quantity, 0) AS removed_by_quantity, coalesce(c.null_city, 0) AS null_city,
+  coalesce(c.null_postal_code, 0) AS null_postal_code, coalesce(c.null_product_id, 0) AS null_product_id,
+  len(h.missing) = 0 AND len(h.extra) = 0 AND len(h.duplicated) = 0 AND NOT h.reordered AS header_ok
+FROM landing_files l
+LEFT JOIN (SELECT source_file, count(*) AS lines, {count_if(bad_date('order_date'))} AS bad_order_dates,
+    {count_if(bad_date('ship_date'))} AS bad_ship_dates, {count_if(f'NOT coalesce({qty} > 0, false)')} AS removed_by_quantity,
+    {count_if('city IS NULL')} AS null_city, {count_if('postal_code IS NULL')} AS null_postal_code,
+    {count_if('product_id IS NULL')} AS null_product_id
+  FROM order_lines GROUP BY source_file) c ON c.source_file = l.file_name
+LEFT JOIN ({DELIVERIES_SQL['header_validation']}) h ON h.file_name = l.file_name"""
     return {
+        "file_quality_scorecard": scorecard,
         "bad_line_quarantine": f"SELECT source_file, row_id, reasons FROM (SELECT *, {reasons} AS reasons "
         "FROM order_lines) WHERE len(reasons) > 0",
         "filter_audit": with_star_sql(
