@@ -218,7 +218,23 @@ LEFT JOIN (SELECT source_file, count(*) AS lines, {count_if(bad_date('order_date
     {count_if('product_id IS NULL')} AS null_product_id
   FROM order_lines GROUP BY source_file) c ON c.source_file = l.file_name
 LEFT JOIN ({DELIVERIES_SQL['header_validation']}) h ON h.file_name = l.file_name"""
+    spend_groups = ("(SELECT count(*) FROM (SELECT DISTINCT customer_key, customer_name, customer_segment, region "
+                    "FROM sales WHERE order_year = (SELECT max(year) FROM dates)))")
+    counts = [
+        ("raw_order_lines", "(SELECT count(*) FROM order_lines)"),
+        ("fact_orders", "(SELECT count(*) FROM fact)"),
+        ("dim_customers", "(SELECT count(*) FROM customers)"),
+        ("dim_products", "(SELECT count(*) FROM products)"),
+        ("dim_date", "(SELECT count(*) FROM dates)"),
+        ("fact_sales", "(SELECT count(*) FROM sales)"),
+        ("agg_profitability_by_subcategory",
+         "(SELECT count(*) FROM (SELECT DISTINCT product_category, product_sub_category FROM sales))"),
+        ("agg_shipping_performance_by_region", "(SELECT count(*) FROM (SELECT DISTINCT region, shipping_mode FROM sales))"),
+        ("agg_top_customers_by_spend", f"least(10, {spend_groups})"),
+    ]
+    row_counts_sql = " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST({c} AS BIGINT) AS row_count" for t, c in counts)
     return {
+        "table_row_counts": with_star_sql(row_counts_sql),
         "file_quality_scorecard": scorecard,
         "bad_line_quarantine": f"SELECT source_file, row_id, reasons FROM (SELECT *, {reasons} AS reasons "
         "FROM order_lines) WHERE len(reasons) > 0",

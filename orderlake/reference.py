@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from orderlake.operators.analytics import ANALYTICS_SQL
+from orderlake.operators.approx import APPROX_TOP_PRODUCTS_TAIL
 from orderlake.operators.deliveries import DELIVERIES_SQL
 from orderlake.operators.gold import FACT_SALES_SQL, with_star_sql
 from orderlake.operators.graph import CUSTOMER_IDENTITY_RESOLUTION_CTES, CUSTOMER_IDENTITY_RESOLUTION_TAIL
@@ -30,6 +31,7 @@ REFERENCE_SQL: dict[str, str] = {
     **MERGE_SQL,
     **STREAMING_SQL,
     "customer_history_scd2": with_star_sql(CUSTOMER_HISTORY_SCD2_TAIL),
+    "approx_top_products": with_star_sql(APPROX_TOP_PRODUCTS_TAIL),
     "customer_identity_resolution": with_star_sql(
         CUSTOMER_IDENTITY_RESOLUTION_TAIL, recursive_ctes=CUSTOMER_IDENTITY_RESOLUTION_CTES
     ),
