@@ -76,6 +76,13 @@ def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_sc
     return JobResult(tables, checks)
 
 
+def promote_dimensions(
+    catalog: Catalog, mapping: dict[str, str] = GOLD_DIMENSIONS, replace_schema: bool = False
+) -> dict[str, DataFrame]:
+    """Copy silver dimensions to gold unchanged (silver name -> gold name), concurrently."""
+    return catalog.write_all({("gold", dst): catalog.read("silver", src) for src, dst in mapping.items()}, replace_schema)
+
+
 def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     """Star-join the stored silver tables into fact_sales and build the marts and KPIs.
 
@@ -83,9 +90,7 @@ def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     Spark's planner broadcast it; customers and products grow with the data,
     so their join strategy is left to the planner and AQE.
     """
-    tables = catalog.write_all(
-        {("gold", dst): catalog.read("silver", src) for src, dst in GOLD_DIMENSIONS.items()}, replace_schema
-    )
+    tables = promote_dimensions(catalog, GOLD_DIMENSIONS, replace_schema)
     sales = gold.fact_sales(
         catalog.read("silver", "fact_orders"), tables["dim_customer"], tables["dim_product"], tables["dim_date"]
     )
