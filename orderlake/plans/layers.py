@@ -86,14 +86,13 @@ def promote_dimensions(
 def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     """Star-join the stored silver tables into fact_sales and build the marts and KPIs.
 
-    The date dimension is read from its stored table, whose file size lets
-    Spark's planner broadcast it; customers and products grow with the data,
-    so their join strategy is left to the planner and AQE.
+    Each stored dimension is broadcast when a row-count check shows it is small
+    (``gold.checked_broadcast``); a larger one is joined by the planner's choice
+    (sort-merge with AQE's skew handling), so the fact is shuffled only then.
     """
     tables = promote_dimensions(catalog, GOLD_DIMENSIONS, replace_schema)
-    sales = gold.fact_sales(
-        catalog.read("silver", "fact_orders"), tables["dim_customer"], tables["dim_product"], tables["dim_date"]
-    )
+    dims = [gold.checked_broadcast(tables[t]) for t in ("dim_customer", "dim_product", "dim_date")]
+    sales = gold.fact_sales(catalog.read("silver", "fact_orders"), *dims)
     tables["fact_sales"] = sales = catalog.write(sales, "gold", "fact_sales", replace_schema=replace_schema)
     latest = marts.latest_year(tables["dim_date"])
     built = {
