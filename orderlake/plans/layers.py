@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import gold, marts, quality, silver
@@ -49,11 +49,27 @@ def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_sc
     """Clean, type and key the bronze lines into the silver star, and run its checks.
 
     The cleaned lines are cached once (spilling to disk) and cut into the fact
-    and the three dimensions. Checks report and never fail the job.
+    and the three dimensions, so bronze is scanned once. The filter audit and
+    the NULL-default check are observed while that cache is built, not counted
+    in passes of their own. Checks report and never fail the job.
     """
-    typed = typed_order_lines(bronze, spec)
-    cleaned = silver.cleaned_lines(typed, spec.defaults).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = catalog.spark
+    audit, defaults = Observation("filter_audit"), Observation("null_counts")
+    typed = typed_order_lines(bronze, spec).observe(
+        audit,
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(silver.quantity_kept(F.col("order_quantity"))).alias("rows_after"),
+    )
+    cleaned = silver.cleaned_lines(typed, spec.defaults).observe(
+        defaults,
+        F.count_if(F.col("city").isNull()).alias("null_city"),
+        F.count_if(F.col("postal_code").isNull()).alias("null_postal_code"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # One pass over bronze fills the cache and completes both observations;
+        # the writes below then read the cache.
+        cleaned.count()
+        seen, nulls = audit.get, defaults.get
         built = {
             "fact_orders": silver.fact_orders(cleaned),
             "dim_customers": silver.dim_customers(cleaned),
@@ -61,14 +77,17 @@ def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_sc
             "dim_date": silver.dim_date(cleaned),
         }
         tables = catalog.write_all({("silver", n): df for n, df in built.items()}, replace_schema=replace_schema)
-        null_checks = quality.null_counts(cleaned).collect()
     finally:
         cleaned.unpersist()
     fact = tables["fact_orders"]
-    spark = catalog.spark
+    before, after = int(seen["rows_before"]), int(seen["rows_after"])
     checks = {
-        "filter_audit": quality.filter_audit(typed),
-        "null_counts": spark.createDataFrame(null_checks, "null_city bigint, null_postal_code bigint"),
+        "filter_audit": spark.createDataFrame(
+            [(before, after, before - after)], "rows_before bigint, rows_after bigint, rows_removed bigint"
+        ),
+        "null_counts": spark.createDataFrame(
+            [(int(nulls["null_city"]), int(nulls["null_postal_code"]))], "null_city bigint, null_postal_code bigint"
+        ),
         "duplicate_row_ids": quality.key_duplicates(fact, "fact_orders", "row_id"),
         "null_foreign_keys": quality.null_foreign_keys(fact),
         "table_row_counts": quality.row_counts(tables),

@@ -90,3 +90,15 @@ def test_landing_reads_by_column_name(spark, scratch_dir):
     assert expected.exceptAll(got.drop("source_file")).count() == 0
     per_file = {r.source_file: r["count"] for r in got.groupBy("source_file").count().collect()}
     assert per_file == {"a.csv": 3, "b.csv": 3, "c.csv": 2}
+
+
+def test_silver_checks_from_one_pass(spark, scratch_dir):
+    catalog = Catalog(spark, scratch_dir, prefix="checks_test_")
+    catalog.ensure_layers()
+    result = layers.silver_build(catalog, raw_lines(spark), line_spec(spark))
+    assert tuple(result.checks["filter_audit"].first()) == (8, 6, 2)
+    assert tuple(result.checks["null_counts"].first()) == (0, 0)
+    assert tuple(result.checks["null_foreign_keys"].first()) == (0, 0)
+    assert result.checks["duplicate_row_ids"].first().duplicates == 0
+    counts = {r.table_name: r.row_count for r in result.checks["table_row_counts"].collect()}
+    assert counts == {"fact_orders": 6, "dim_customers": 4, "dim_products": 3, "dim_date": 9}
