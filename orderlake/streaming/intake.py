@@ -10,8 +10,9 @@ losing or repeating records:
   state store; each micro-batch emits the rows it changed to an append-only
   update log, and the current table is the latest logged row per key. A
   replayed micro-batch logs identical rows under the same batch id;
-* de-duplication keeps a 32-byte hash of each seen record content in the
-  state store and appends first arrivals to an exactly-once file sink;
+* de-duplication keeps, per record content (keyed by a 32-byte hash), its
+  earliest arrival in the state store and appends contents first seen in a
+  micro-batch to per-batch folders, so replays rewrite rather than repeat;
 * the quarantine split is stateless and writes two exactly-once file sinks.
 """
 
@@ -161,27 +162,66 @@ def content_hash(fields: list[str] = RECORD_FIELDS) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256))
 
 
-def run_line_dedup(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
-    """Append each record content once, from its first arriving file.
+DEDUP_SCHEMA = StructType(
+    [StructField("source_file", StringType()), StructField("arrived_at", TimestampType()),
+     *[StructField(c, StringType()) for c in RECORD_FIELDS]]
+)
+
+
+def _append_first_arrivals(out: str, progress: str):
+    """Sink for the per-content earliest arrivals of one micro-batch.
+
+    Drops arrive in order, so a content first seen in this micro-batch has its
+    earliest arrival after everything earlier batches read; contents seen before
+    keep an earlier one and are skipped. Each micro-batch writes its own folders
+    (rows, then its latest arrival as a progress marker), so a replayed batch
+    rewrites the same files and nothing is emitted twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            marks = spark.read.parquet(progress).where(F.col("batch") < batch_id)
+            seen_until = marks.agg(F.max("latest")).first()[0]
+        except AnalysisException:
+            seen_until = None
+        rows = batch.select("first.*")
+        if seen_until is not None:
+            rows = rows.where(F.col("arrived_at") > F.lit(seen_until))
+        rows = rows.select("source_file", "arrived_at", *RECORD_FIELDS).persist()
+        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        latest = batch.agg(F.max("first.arrived_at").alias("latest"))
+        latest.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            os.path.join(progress, f"part={batch_id}")
+        )
+        rows.unpersist()
+
+    return write
+
 
-    One drop per micro-batch: drops are taken in arrival order, so the first
-    copy kept by the state store is the first arrival even when one file holds
-    the same content twice.
+def run_line_dedup(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int | None = None) -> DataFrame:
+    """Append each record content once, from its first arriving file, for any batching.
+
+    The state is one entry per distinct content (keyed by its 32-byte hash)
+    holding its earliest (arrival, file, record); update mode emits the contents
+    a micro-batch touched, and the sink keeps only those first seen in it.
     """
-    out = run.output("deduplicated_lines")
-    lines = line_stream(spark, source, files_per_batch=1).withColumn("_content", content_hash())
+    out, progress = run.output("deduplicated_lines"), run.output("deduplicated_lines_progress")
+    lines = line_stream(spark, source, files_per_batch).withColumn("_content", content_hash())
+    first = lines.groupBy("_content").agg(F.min(F.struct("arrived_at", "source_file", *RECORD_FIELDS)).alias("first"))
     query = (
-        lines.dropDuplicates(["_content"])
-        .drop("_content")
-        .select("source_file", "arrived_at", *RECORD_FIELDS)
-        .writeStream.format("parquet")
-        .option("path", out)
+        first.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint("deduplicated_lines"))
+        .foreachBatch(_append_first_arrivals(out, progress))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.parquet(out)
+    try:
+        return spark.read.option("basePath", out).parquet(out).select("source_file", "arrived_at", *RECORD_FIELDS)
+    except AnalysisException:
+        # No micro-batch has run yet.
+        return spark.createDataFrame([], DEDUP_SCHEMA)
 
 
 def run_quarantine(

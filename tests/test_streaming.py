@@ -88,3 +88,16 @@ def test_quarantine_split_is_whole(spark, scratch_dir):
     assert quarantine.count() + accepted.count() == 11
     reasons = {r.row_id: r.reasons for r in quarantine.collect()}
     assert reasons["6"] == ["quantity"] and reasons["7"] == ["quantity"] and reasons["8"] == ["sales"]
+
+
+def test_dedup_same_for_any_batching(spark, scratch_dir):
+    results = []
+    for per_batch in (None, 1, 2):
+        src = os.path.join(scratch_dir, f"src-{per_batch}")
+        os.makedirs(src)
+        for d in _drops(src):
+            _drop(*d)
+        out = intake.run_line_dedup(spark, src, intake.StreamRun(os.path.join(scratch_dir, f"run-{per_batch}")), per_batch)
+        results.append(_rows(out.select("source_file", "row_id", "sales")))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 8
