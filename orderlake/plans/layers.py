@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import gold, marts, quality, silver
@@ -48,28 +48,21 @@ def bronze_ingest(catalog: Catalog, landing_path: str, manifest: DataFrame, spec
 def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_schema: bool = False) -> JobResult:
     """Clean, type and key the bronze lines into the silver star, and run its checks.
 
-    The cleaned lines are cached once (spilling to disk) and cut into the fact
-    and the three dimensions, so bronze is scanned once. The filter audit and
-    the NULL-default check are observed while that cache is built, not counted
-    in passes of their own. Checks report and never fail the job.
+    Bronze is scanned once: every typed line, keyed and flagged with the
+    quantity rule, is cached (spilling to disk), and the fact, the three
+    dimensions and the checks are cut from that cache. The counts are exact
+    aggregates over the cache, so a stage re-run after a lost executor cannot
+    inflate them. Checks report and never fail the job.
     """
     spark = catalog.spark
-    audit, defaults = Observation("filter_audit"), Observation("null_counts")
-    typed = typed_order_lines(bronze, spec).observe(
-        audit,
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(silver.quantity_kept(F.col("order_quantity"))).alias("rows_after"),
-    )
-    cleaned = silver.cleaned_lines(typed, spec.defaults).observe(
-        defaults,
-        F.count_if(F.col("city").isNull()).alias("null_city"),
-        F.count_if(F.col("postal_code").isNull()).alias("null_postal_code"),
+    typed = typed_order_lines(bronze, spec)
+    flagged = silver.with_keys(silver.fill_defaults(typed, spec.defaults)).withColumn(
+        "_kept", silver.quantity_kept(F.col("order_quantity"))
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # One pass over bronze fills the cache and completes both observations;
-        # the writes below then read the cache.
-        cleaned.count()
-        seen, nulls = audit.get, defaults.get
+        audit = flagged.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if("_kept").alias("rows_after")).first()
+        cleaned = flagged.where("_kept")
+        nulls = quality.null_counts(cleaned).first()
         built = {
             "fact_orders": silver.fact_orders(cleaned),
             "dim_customers": silver.dim_customers(cleaned),
@@ -78,9 +71,9 @@ def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_sc
         }
         tables = catalog.write_all({("silver", n): df for n, df in built.items()}, replace_schema=replace_schema)
     finally:
-        cleaned.unpersist()
+        flagged.unpersist()
     fact = tables["fact_orders"]
-    before, after = int(seen["rows_before"]), int(seen["rows_after"])
+    before, after = int(audit["rows_before"]), int(audit["rows_after"])
     checks = {
         "filter_audit": spark.createDataFrame(
             [(before, after, before - after)], "rows_before bigint, rows_after bigint, rows_removed bigint"
