@@ -102,3 +102,23 @@ def test_silver_checks_from_one_pass(spark, scratch_dir):
     assert result.checks["duplicate_row_ids"].first().duplicates == 0
     counts = {r.table_name: r.row_count for r in result.checks["table_row_counts"].collect()}
     assert counts == {"fact_orders": 6, "dim_customers": 4, "dim_products": 3, "dim_date": 9}
+
+
+def test_all_layers_twice_same_counts(spark, scratch_dir):
+    """The whole run from a made-up landing folder, twice into the same layers."""
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _write_csv(os.path.join(landing, "golden.csv"), STANDARD_HEADER, GOLDEN_LINES)
+    manifest = spark.createDataFrame(
+        [("golden.csv", dt.datetime(2024, 1, 1), STANDARD_HEADER, "UTF-8", "test")],
+        "file_name string, arrived_at timestamp, header_text string, encoding string, source_system string",
+    )
+    runs = [
+        {r.table_name: r.row_count for r in layers.run_all_layers(
+            spark, landing, manifest, line_spec(spark), os.path.join(scratch_dir, "wh"), prefix="twice_").collect()}
+        for _ in range(2)
+    ]
+    assert runs[0] == runs[1]
+    assert runs[0]["bronze.raw_order_lines"] == 8
+    assert runs[0]["silver.fact_orders"] == 6 and runs[0]["gold.fact_sales"] == 6
+    assert len(runs[0]) == 12
