@@ -256,10 +256,10 @@ class IncrementalStar:
     def __post_init__(self):
         self.dims = DimensionMerge(self.catalog, self.spec)
 
-    def _append(self, layer: str, table: str, df: DataFrame) -> None:
+    def _append(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         name = self.catalog.name(layer, table)
         if not self.catalog.exists(layer, table):
-            df.limit(0).write.format("parquet").saveAsTable(name)
+            df.limit(0).write.format("parquet").partitionBy(*(partition_by or [])).saveAsTable(name)
         df.select(*self.catalog.spark.table(name).columns).write.insertInto(name)
 
     def add_batch(self, lines: DataFrame) -> None:
@@ -293,11 +293,23 @@ class IncrementalStar:
         # Gold: append the new fact_sales rows, fold the partials, present the marts.
         self._append("gold", "fact_sales", delta)
         for name, part in _partials(delta).items():
+            if name == "mart_spend_orders":
+                # A set that grows with all orders: append only keys not stored yet.
+                self._append_new_keys(name, part)
+                continue
             stored = self.catalog.read("gold", name) if self.catalog.exists("gold", name) else None
             merged = _combine(name, part if stored is None else stored.unionByName(part))
             self.catalog.write(merged, "gold", name)
         self._present()
 
+    def _append_new_keys(self, table: str, keys: DataFrame) -> None:
+        """Append the rows of ``keys`` not stored yet (NULL equals NULL), partitioned by order year."""
+        if self.catalog.exists("gold", table):
+            stored = self.catalog.read("gold", table)
+            same = reduce(lambda a, b: a & b, [keys[c].eqNullSafe(stored[c]) for c in keys.columns])
+            keys = keys.join(stored, same, "left_anti")
+        self._append("gold", table, _stage(keys, "new-order-keys"), partition_by=["order_year"])
+
     def _present(self) -> None:
         self.catalog.write(present_profitability(self.catalog.read("gold", "mart_profit_parts")), "gold",
                            "agg_profitability_by_subcategory")
