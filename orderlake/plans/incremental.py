@@ -74,6 +74,8 @@ class FactMerge:
     buckets: int = DEFAULT_BUCKETS
     versions_table: str = "order_line_versions"
     fact_table: str = "fact_orders"
+    # Lines seen with a NULL row_id (never merged), summed over all merged batches.
+    null_row_ids: int = 0
 
     @property
     def spark(self) -> SparkSession:
@@ -117,6 +119,7 @@ class FactMerge:
         merged = _stage(merged, "merge-staging")
         self._overwrite_buckets(self.versions_table, merged)
         self._overwrite_buckets(self.fact_table, self._fact_rows(merged))
+        self.null_row_ids += null_ids
         return null_ids
 
     def _overwrite_buckets(self, table: str, df: DataFrame) -> None:
