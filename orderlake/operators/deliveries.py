@@ -154,7 +154,7 @@ def customer_name_variants(raw: DataFrame) -> DataFrame:
     Names are first reduced to distinct raw texts with their line counts (a
     partial aggregate), so the Python normalizer sees each text once.
     """
-    ship_package(raw.sparkSession)
+    ship_package()
     names = raw.where(F.col("customer_name").isNotNull()).groupBy(F.col("customer_name").alias("raw_name")).agg(
         F.count(F.lit(1)).alias("lines")
     )

@@ -1,4 +1,4 @@
-"""Connected components of customer keys linked through shared raw customer ids."""
+"""Connected components of large graphs, and the customer entities they identify."""
 
 from __future__ import annotations
 
@@ -7,43 +7,74 @@ from pyspark.sql import functions as F
 
 from orderlake.session import cut_lineage
 
-MAX_ITERATIONS = 1000
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum of an edge list."""
+    checksum = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), checksum).first())
 
-def connected_keys(nodes: DataFrame, edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Smallest-label propagation over a bipartite key-id graph.
 
-    ``nodes`` has one column ``node``; ``edges`` has (``node``, ``link``). Each
-    round gives every link the smallest label of its nodes and every node the
-    smallest label of its links; it stops when no label changes, after at most
-    the graph's diameter rounds. Both steps are partial aggregates, so a link
-    shared by very many nodes is reduced map-side; labels are checkpointed
-    each round so lineage stays short and lost executors recompute little.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(smallest, "src")
+        .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(smallest, "src").where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), "low")
+    return moved.unionByName(smallest).select("src", F.col("low").alias("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable node of every node that has an edge: (``node``, ``component``).
+
+    ``edges`` has two columns of one orderable type; self-loops and NULL ends
+    link nothing. Alternating star contractions keep the edge list no longer
+    than it began and need a number of rounds that grows with the logarithm of
+    the longest chain. Each round is checkpointed to the shared folder; only a
+    row count and a checksum reach the driver.
     """
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        offered = edges.join(link_label, "link").groupBy("node").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        if updated.where("_changed").limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds")
+    left, right = (F.col(c) for c in edges.columns)
+    stars = cut_lineage(
+        edges.where(left != right).select(F.greatest(left, right).alias("src"), F.least(left, right).alias("dst")).distinct()
+    )
+    before = _fingerprint(stars)
+    while True:
+        stars = cut_lineage(_small_star(_large_star(stars)))
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    roots = stars.select(F.col("dst").alias("node")).distinct()
+    return stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
 
 
 def customer_identity_resolution(cleaned: DataFrame) -> DataFrame:
-    """Entity per customer key: the smallest key of its component and the component size."""
-    nodes = cleaned.select(F.col("customer_key").alias("node")).distinct()
-    edges = (
-        cleaned.where(F.col("customer_id_raw").isNotNull())
-        .select(F.col("customer_key").alias("node"), F.col("customer_id_raw").alias("link"))
-        .distinct()
+    """Entity per customer key: the smallest key of its component and the component size.
+
+    Keys that share a raw customer id are linked to the smallest key of that id,
+    so an id used by very many keys adds one edge per key. The lines are read
+    once: the distinct (key, id) pairs are checkpointed.
+    """
+    uses = cut_lineage(
+        cleaned.select(F.col("customer_key").alias("node"), F.col("customer_id_raw").alias("link")).distinct()
+    )
+    hubs = uses.where(F.col("link").isNotNull()).groupBy("link").agg(F.min("node").alias("hub"))
+    components = connected_components(uses.join(hubs, "link").select("node", "hub"))
+    labels = (
+        uses.select("node").distinct().join(components, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
     )
-    labels = connected_keys(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_key"), F.col("label").alias("entity_id"), "entity_size"

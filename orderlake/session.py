@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -39,29 +41,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[str] = set()
+def ship_package() -> None:
+    """Send this package's functions to Python workers by value.
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
-
-    Operators that run Python in tasks call this first. The package is zipped
-    into the shared checkpoint folder and added with ``addPyFile``, the same
-    mechanism as ``spark-submit --py-files``.
+    Operators that run Python in tasks call this first, so workers need no copy
+    of the package: each task carries the functions it runs.
     """
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "package") + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
