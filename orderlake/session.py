@@ -41,6 +41,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as Parquet in the shared folder and read it back.
+
+    Later steps then see the same rows however often they read them, and a lost
+    executor costs no recomputation of what came before.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package() -> None:
     """Send this package's functions to Python workers by value.
 
