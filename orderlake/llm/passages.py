@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import ship_package
+from orderlake.session import materialize, ship_package
 
 #: Words that a run of repeated units needs to count as a passage: single common lines stay.
 MIN_WORDS = 30
@@ -64,7 +64,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    seen = rows.dropna().mapInArrow(digest, f"id {id_type}, digests array<long>").select("id", F.explode("digests").alias("digest"))
+    hashed = materialize(rows.dropna().mapInArrow(digest, f"id {id_type}, digests array<long>"), "digests")
+    seen = hashed.select("id", F.explode("digests").alias("digest"))
     first = seen.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last"))
     marks = seen.join(first, "digest").where(F.col("id") > F.col("first")).groupBy("id").agg(F.collect_list("digest").alias("digests"))
 
