@@ -18,7 +18,7 @@ from orderlake.session import materialize
 
 MAX_PASSES = 1.5
 BLOCK_TOKENS = 1_000_000
-SLICE_DOCUMENTS = 1_000_000
+SLICE_DOCUMENTS = 10_000
 PRECISION = 1e-9
 
 
