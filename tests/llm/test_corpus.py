@@ -14,6 +14,17 @@ from orderlake.llm import embedding_links, mixing, packing, quality, toxicity, w
 from orderlake.session import scratch_path
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> int:
+    """Sequences that placing pieces one by one, longest first, into the tightest gap takes."""
+    gaps: list[int] = []
+    for size in sorted((k for k, n in counts.items() for _ in range(n)), reverse=True):
+        fits = [g for g in gaps if g >= size]
+        if fits:
+            gaps.remove(min(fits))
+        gaps.append(min(fits, default=capacity) - size)
+    return len(gaps)
+
+
 def test_plan_fills_sequences_exactly():
     rng = random.Random(5)
     for _ in range(20):
@@ -32,8 +43,7 @@ def test_plan_fills_sequences_exactly():
                 assert offset == end
                 end += length
             assert end <= 64
-        least = max(math.ceil(sum(k * v for k, v in counts.items()) / 64), sum(v for k, v in counts.items() if k > 32))
-        assert len(held) <= 11 / 9 * least + 1
+        assert len(held) <= 1.05 * best_fit(counts, 64) + 1
 
 
 def test_packed_documents_read_back(spark):
