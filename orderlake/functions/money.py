@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY_SCALE = 4
-MONEY = DecimalType(18, MONEY_SCALE)
+MONEY = DecimalType(22, MONEY_SCALE)
+#: Larger magnitudes, which no amount of money has, count as this much: sums of them
+#: still fit a decimal, so one absurd field cannot stop a job or touch other groups.
+MONEY_LIMIT = 1e17
 _WIDE_INT = DecimalType(38, 0)
 
 
-def money(value: Column, scale: int = MONEY_SCALE) -> Column:
-    """A double measure as an exact decimal of the given scale."""
-    return value.cast(DecimalType(18, scale))
+def money(value: Column) -> Column:
+    """A double measure as an exact decimal; NULL stays NULL, magnitudes end at ``MONEY_LIMIT``."""
+    limit = F.lit(MONEY_LIMIT)
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value).cast(MONEY)
 
 
 def round_to_double(value: Column, places: int = 2) -> Column:
@@ -59,7 +63,7 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
 # Per-line results use 64-bit integers in units of 10^-MONEY_SCALE: exact for any
 # measure below this bound (the double carries the decimal text exactly enough to
 # round back to it), and several times faster than wide decimal arithmetic.
-# Larger values take the decimal path.
+# A larger double has too few digits for exact cents and is computed as a double.
 _LONG_SAFE = 10**14
 
 
@@ -89,7 +93,7 @@ def line_margin_pct(profit: Column, sales: Column, places: int = 2) -> Column:
     """
     p, s = scaled_units(profit), scaled_units(sales)
     fast = _half_up_long(p * F.lit(100 * 10**places), s).cast("double") / F.lit(float(10**places))
-    exact = F.when(_in_long_range(profit, sales), fast).otherwise(percent(money(profit), money(sales), places))
+    exact = F.when(_in_long_range(profit, sales), fast).otherwise(F.round(F.try_divide(profit, sales) * F.lit(100.0), places))
     return F.when(sales.isNull() | (sales == 0), F.lit(0.0)).otherwise(exact)
 
 
@@ -98,8 +102,9 @@ def discounted(amount: Column, rate: Column, places: int = 2) -> Column:
     unit = 10**MONEY_SCALE
     product = scaled_units(amount) * (F.lit(unit) - scaled_units(rate))
     fast = _half_up_long(product, F.lit(unit * unit // 10**places)).cast("double") / F.lit(float(10**places))
-    slow = round_to_double(money(amount) * (F.lit(1) - money(rate)), places)
-    return F.when(_in_long_range(amount) & (F.abs(rate) <= F.lit(1.0)), fast).otherwise(slow)
+    exact = round_to_double(money(amount) * (F.lit(1) - money(rate)), places)
+    large = F.round(amount * (F.lit(1.0) - rate), places)
+    return F.when(_in_long_range(amount) & (F.abs(rate) <= F.lit(1.0)), fast).when(_in_long_range(amount, rate), exact).otherwise(large)
 
 
 def exact_sum(value: Column) -> Column:

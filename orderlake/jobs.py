@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, deliveries, marts, quality
+from orderlake.operators import analytics, deliveries, gold, marts, quality
 from orderlake.orders import OrderData
 from orderlake.sources.catalog import Catalog
 
@@ -74,7 +74,10 @@ def latest_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest_year_spend(data: OrderData) -> DataFrame:
-    return marts.customer_spend(marts.in_latest_year(data.sales, marts.latest_year(data.dates)))
+    """Spend per customer; the year is filtered before the star join."""
+    latest = F.broadcast(marts.latest_year(data.dates))
+    fact = data.fact.join(latest, F.year("order_date") == F.col("latest_year"), "left_semi")
+    return marts.customer_spend(gold.fact_sales(fact, data.customers, data.products))
 
 
 def customer_spend_latest_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,7 +366,7 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.operators.forecast import monthly_sales_forecast as forecast
 
-    return forecast(OrderData(spark, folder).sales)
+    return forecast(OrderData(spark, folder).cleaned)
 
 
 def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,25 +375,26 @@ def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast(OrderData(spark, folder).fact, model_path=_model_path(spark, "customer-spend-forecast"))
 
 
-# Jobs that write tables. Each run gets its own namespace prefix under the
-# shared checkpoint folder, so runs never see each other's tables.
+# Jobs that write tables. Pass a catalog to the builds to keep them: each run then
+# replaces the tables of the one before. Without one, a run writes to a namespace of
+# its own under the shared checkpoint folder.
 
 
-def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+def silver_build(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Write the silver star from the raw lines (standing in for bronze); return the stored fact."""
     from orderlake.plans.layers import silver_build as build
 
     data = OrderData(spark, folder)
-    return build(Catalog.fresh(spark, "silver-build"), data.raw, data.spec).tables["fact_orders"]
+    return build(catalog or Catalog.fresh(spark, "silver-build"), data.raw, data.spec).tables["fact_orders"]
 
 
-def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+def gold_build(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Write silver, then gold from the stored silver tables; return the stored fact_sales."""
     from orderlake.plans.layers import gold_build as build_gold
     from orderlake.plans.layers import silver_build as build_silver
 
     data = OrderData(spark, folder)
-    catalog = Catalog.fresh(spark, "gold-build")
+    catalog = catalog or Catalog.fresh(spark, "gold-build")
     build_silver(catalog, data.raw, data.spec)
     return build_gold(catalog).tables["fact_sales"]
 
@@ -405,6 +409,8 @@ def silver_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     data = OrderData(spark, folder)
     merger = FactMerge(Catalog.fresh(spark, "fact-upsert"), data.spec)
     replay(spark, data.raw, data.landing, "year", lambda batch: merger.merge(batch, data.landing))
+    skipped = spark.createDataFrame([(merger.null_row_ids,)], "null_row_ids bigint")
+    merger.catalog.write(skipped, "silver", "check_null_row_ids")
     return merger.fact()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import week_start
-from orderlake.functions.money import exact_mean, exact_sum, percent, rounded_quotient, round_to_double
+from orderlake.functions.money import exact_mean, exact_sum, money, percent, rounded_quotient, round_to_double
 
 
 def _rounded_sum(column: str) -> F.Column:
@@ -180,7 +180,7 @@ def customer_running_spend(fact: DataFrame) -> DataFrame:
     """
     lines = fact.select(
         "customer_key", "row_id", "order_date", "sales_amount",
-        F.col("sales_amount").cast("decimal(18,4)").alias("_s"),
+        money(F.col("sales_amount")).alias("_s"),
     )
     in_day = (
         Window.partitionBy("customer_key", "order_date")

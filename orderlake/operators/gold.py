@@ -42,22 +42,6 @@ _ORDER_DATE_ROLE = {"year": "order_year", "quarter": "order_quarter", "month_num
                     "month_name": "order_month_name"}
 
 
-# Rows up to which a stored dimension is broadcast to every executor (~100-200 MB
-# for these tables); above it the join is left to the planner (sort-merge, AQE).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only if it has at most ``max_rows`` rows.
-
-    Meant for stored tables, where the count comes from Parquet metadata. The
-    check stops at ``max_rows + 1`` rows, so it never counts a large table fully.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def date_role(dates: DataFrame, key: str = "order_date_key") -> DataFrame:
     """Date-dimension attributes renamed for the order-date role of the fact."""
     return dates.select(F.col("date_key").alias(key), *[F.col(a).alias(r) for a, r in _ORDER_DATE_ROLE.items()])

@@ -45,6 +45,12 @@ def bronze_ingest(catalog: Catalog, landing_path: str, manifest: DataFrame, spec
     return catalog.write(records, "bronze", BRONZE_TABLE, replace_schema=True)
 
 
+def store_checks(catalog: Catalog, layer: str, checks: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a job's reports as tables ``check_<name>`` beside the tables they describe."""
+    stored = catalog.write_all({(layer, f"check_{name}"): df for name, df in checks.items()}, replace_schema=True)
+    return {name: stored[f"check_{name}"] for name in checks}
+
+
 def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_schema: bool = False) -> JobResult:
     """Clean, type and key the bronze lines into the silver star, and run its checks.
 
@@ -85,7 +91,7 @@ def silver_build(catalog: Catalog, bronze: DataFrame, spec: LineSpec, replace_sc
         "null_foreign_keys": quality.null_foreign_keys(fact),
         "table_row_counts": quality.row_counts(tables),
     }
-    return JobResult(tables, checks)
+    return JobResult(tables, store_checks(catalog, "silver", checks))
 
 
 def promote_dimensions(
@@ -98,12 +104,11 @@ def promote_dimensions(
 def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     """Star-join the stored silver tables into fact_sales and build the marts and KPIs.
 
-    Each stored dimension is broadcast when a row-count check shows it is small
-    (``gold.checked_broadcast``); a larger one is joined by the planner's choice
-    (sort-merge with AQE's skew handling), so the fact is shuffled only then.
+    The planner knows the stored dimensions' sizes and broadcasts those under Spark's
+    threshold; larger ones are joined by sort-merge with AQE's skew handling.
     """
     tables = promote_dimensions(catalog, GOLD_DIMENSIONS, replace_schema)
-    dims = [gold.checked_broadcast(tables[t]) for t in ("dim_customer", "dim_product", "dim_date")]
+    dims = [tables[t] for t in ("dim_customer", "dim_product", "dim_date")]
     sales = gold.fact_sales(catalog.read("silver", "fact_orders"), *dims)
     tables["fact_sales"] = sales = catalog.write(sales, "gold", "fact_sales", replace_schema=replace_schema)
     latest = marts.latest_year(tables["dim_date"])
@@ -114,7 +119,7 @@ def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     }
     tables.update(catalog.write_all({("gold", n): df for n, df in built.items()}, replace_schema))
     checks = {"kpi_summary": marts.kpi_summary(sales), "table_row_counts": quality.row_counts(tables)}
-    return JobResult(tables, checks)
+    return JobResult(tables, store_checks(catalog, "gold", checks))
 
 
 def run_all_layers(

@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +33,7 @@ from orderlake.operators.deliveries import RECORD_FIELDS, utc_date
 from orderlake.operators.quality import line_quarantine
 from orderlake.operators.silver import quantity_kept
 from orderlake.operators.typed_lines import LineSpec
+from orderlake.session import path_exists
 
 STREAM_SCHEMA = StructType(
     [StructField("source_file", StringType()), *[StructField(c, StringType()) for c in RECORD_FIELDS],
@@ -42,8 +42,12 @@ STREAM_SCHEMA = StructType(
 
 
 def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame of stamped raw records, oldest drop first."""
-    reader = spark.readStream.schema(STREAM_SCHEMA).option("latestFirst", False)
+    """Streaming DataFrame of stamped raw records, oldest drop first.
+
+    By default Spark skips files more than a week older than the newest one it has seen;
+    late drops must still be taken in, so that age is set beyond any delivery's.
+    """
+    reader = spark.readStream.schema(STREAM_SCHEMA).option("latestFirst", False).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -71,11 +75,9 @@ def _log_updates(path: str):
 
 def latest_rows(spark: SparkSession, log_path: str, keys: list[str], schema: StructType) -> DataFrame:
     """Current table from an update log: per key, the row of the latest micro-batch."""
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        # Nothing was logged yet: no micro-batch has produced a row.
-        return spark.createDataFrame([], schema)
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)  # no micro-batch has produced a row
+    log = spark.read.parquet(log_path)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*schema.fieldNames())
 
@@ -168,33 +170,22 @@ DEDUP_SCHEMA = StructType(
 )
 
 
-def _append_first_arrivals(out: str, progress: str):
-    """Sink for the per-content earliest arrivals of one micro-batch.
+def _append_new_contents(out: str):
+    """Sink that appends each record content once, whatever the order and batching of drops.
 
-    Drops arrive in order, so a content first seen in this micro-batch has its
-    earliest arrival after everything earlier batches read; contents seen before
-    keep an earlier one and are skipped. Each micro-batch writes its own folders
-    (rows, then its latest arrival as a progress marker), so a replayed batch
-    rewrites the same files and nothing is emitted twice.
+    What was stored by earlier micro-batches decides, by content hash, what is new; within
+    a micro-batch the first arriving file counts. Every micro-batch has its own folder,
+    so a replayed one rewrites its own rows and nothing is emitted twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            marks = spark.read.parquet(progress).where(F.col("batch") < batch_id)
-            seen_until = marks.agg(F.max("latest")).first()[0]
-        except AnalysisException:
-            seen_until = None
-        rows = batch.select("first.*")
-        if seen_until is not None:
-            rows = rows.where(F.col("arrived_at") > F.lit(seen_until))
-        rows = rows.select("source_file", "arrived_at", *RECORD_FIELDS).persist()
-        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-        latest = batch.agg(F.max("first.arrived_at").alias("latest"))
-        latest.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(progress, f"part={batch_id}")
-        )
-        rows.unpersist()
+        record = F.struct("arrived_at", "source_file", *RECORD_FIELDS)
+        rows = batch.groupBy(content_hash().alias("content")).agg(F.min(record).alias("first"))
+        if path_exists(spark, out):
+            stored = spark.read.schema("content binary, batch long").parquet(out)
+            rows = rows.join(stored.where(F.col("batch") < batch_id), "content", "left_anti")
+        rows.select("content", "first.*").write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     return write
 
@@ -202,26 +193,21 @@ def _append_first_arrivals(out: str, progress: str):
 def run_line_dedup(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int | None = None) -> DataFrame:
     """Append each record content once, from its first arriving file, for any batching.
 
-    The state is one entry per distinct content (keyed by its 32-byte hash)
-    holding its earliest (arrival, file, record); update mode emits the contents
-    a micro-batch touched, and the sink keeps only those first seen in it.
+    The stream itself keeps no state: a micro-batch reads the 32-byte hashes of the contents
+    stored so far, and only those.
     """
-    out, progress = run.output("deduplicated_lines"), run.output("deduplicated_lines_progress")
-    lines = line_stream(spark, source, files_per_batch).withColumn("_content", content_hash())
-    first = lines.groupBy("_content").agg(F.min(F.struct("arrived_at", "source_file", *RECORD_FIELDS)).alias("first"))
+    out = run.output("deduplicated_lines")
     query = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint("deduplicated_lines"))
-        .foreachBatch(_append_first_arrivals(out, progress))
+        line_stream(spark, source, files_per_batch)
+        .writeStream.option("checkpointLocation", run.checkpoint("deduplicated_lines"))
+        .foreachBatch(_append_new_contents(out))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    try:
-        return spark.read.option("basePath", out).parquet(out).select("source_file", "arrived_at", *RECORD_FIELDS)
-    except AnalysisException:
-        # No micro-batch has run yet.
+    if not path_exists(spark, out):
         return spark.createDataFrame([], DEDUP_SCHEMA)
+    return spark.read.schema(DEDUP_SCHEMA).parquet(out).drop("batch")
 
 
 def run_quarantine(

@@ -101,3 +101,16 @@ def test_dedup_same_for_any_batching(spark, scratch_dir):
         results.append(_rows(out.select("source_file", "row_id", "sales")))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == 8
+
+
+def test_dedup_with_equal_and_late_arrivals(spark, scratch_dir):
+    """Files of one arrival time in separate runs, and one stamped earlier that comes last, lose nothing."""
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    run = intake.StreamRun(os.path.join(scratch_dir, "run"))
+    noon = dt.datetime(2024, 3, 1, 12, tzinfo=UTC)
+    lines = [tuple(r) for r in GOLDEN_LINES]
+    for name, arrived, rows in (("a.csv", noon, lines[:3]), ("b.csv", noon, lines[2:6]), ("c.csv", noon - dt.timedelta(days=9), lines[5:])):
+        _drop(src, name, arrived, rows)
+        out = intake.run_line_dedup(spark, src, run, 1)
+    assert sorted(r.row_id for r in out.collect()) == sorted(r[0] for r in lines)
