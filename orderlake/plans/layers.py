@@ -34,7 +34,7 @@ class JobResult:
     checks: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def bronze_ingest(catalog: Catalog, landing_path: str, manifest: DataFrame, spec: LineSpec) -> DataFrame:
+def bronze_ingest(catalog: Catalog, landing_path: str, manifest: DataFrame | None, spec: LineSpec) -> DataFrame:
     """Load every delivered CSV record by column name, with lineage, replacing bronze.
 
     Bronze keeps the raw text of the 21 standard columns (named as in the raw
@@ -123,7 +123,7 @@ def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
 
 
 def run_all_layers(
-    spark: SparkSession, landing_path: str, manifest: DataFrame, spec: LineSpec, root: str, prefix: str = ""
+    spark: SparkSession, landing_path: str, manifest: DataFrame | None, spec: LineSpec, root: str, prefix: str = ""
 ) -> DataFrame:
     """Create the layer namespaces, then run bronze, silver and gold in order.
 

@@ -92,6 +92,28 @@ def test_landing_reads_by_column_name(spark, scratch_dir):
     assert per_file == {"a.csv": 3, "b.csv": 3, "c.csv": 2}
 
 
+def test_folder_without_manifest_survives_bad_bytes(spark, scratch_dir):
+    """Made-up files: one in another column order, one with a letter that is not UTF-8."""
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    names = STANDARD_HEADER.split(",")
+    lines = [list(r) for r in GOLDEN_LINES]
+    lines[0][6] = "Zoë"
+    _write_csv(os.path.join(landing, "a.csv"), STANDARD_HEADER, lines[:3], "latin-1")
+    _write_csv(os.path.join(landing, "b.csv"), ",".join(reversed(names)), [r[::-1] for r in lines[3:]], "utf-8")
+    got = read_landing(spark, landing, None, line_spec(spark)).drop("source_file")
+    lines[0][6] = "Zo\ufffd"
+    expected = raw_lines(spark, [tuple(r) for r in lines], source_file="x").drop("source_file")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_unknown_header_is_reported(spark, scratch_dir):
+    _write_csv(os.path.join(scratch_dir, "other.csv"), "a,b", [["1", "2"]], "utf-8")
+    _write_csv(os.path.join(scratch_dir, "lines.csv"), STANDARD_HEADER, GOLDEN_LINES, "utf-8")
+    with pytest.raises(Exception, match="header of other.csv"):
+        read_landing(spark, scratch_dir, None, line_spec(spark)).collect()
+
+
 def test_silver_checks_from_one_pass(spark, scratch_dir):
     catalog = Catalog(spark, scratch_dir, prefix="checks_test_")
     catalog.ensure_layers()
