@@ -122,21 +122,13 @@ def null_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the raw lines and of every silver and gold table."""
     d = OrderData(spark, folder)
-    prof = marts.profitability(d.sales)
-    return quality.row_counts(
-        {
-            "raw_order_lines": d.raw,
-            "fact_orders": d.fact,
-            "dim_customers": d.customers,
-            "dim_products": d.products,
-            "dim_date": d.dates,
-            "fact_sales": d.sales,
-            "agg_profitability_by_subcategory": prof,
-            "agg_shipping_performance_by_region": marts.shipping_performance(d.sales),
-            "agg_top_customers_by_spend": marts.top_customers(_latest_year_spend(d)),
-        }
-    )
+    silver = {
+        "raw_order_lines": d.raw, "fact_orders": d.fact, "dim_customers": d.customers, "dim_products": d.products,
+        "dim_date": d.dates,
+    }
+    return quality.row_counts(silver).unionByName(quality.gold_row_counts(d.fact, d.customers, d.products, d.dates))
 
 
 def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

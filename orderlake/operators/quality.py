@@ -137,6 +137,30 @@ def fact_sales_inflation_audit(fact: DataFrame, customers: DataFrame, products:
     )
 
 
+def gold_row_counts(fact: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, top: int = 10) -> DataFrame:
+    """Rows of the gold tables, as (table_name, row_count), without building the wide fact.
+
+    The wide fact's size follows from key multiplicities. A mart has a row per group, and the
+    groups follow from the distinct keys of the fact, each joined to its one dimension.
+    """
+    latest = dates.agg(F.max("year").alias("_latest"))
+    recent = fact.join(F.broadcast(latest), F.year("order_date") == F.col("_latest"), "left_semi")
+    subcategories = fact.select("product_key").distinct().join(products, "product_key", "left").select(
+        "product_category", "product_sub_category")
+    lanes = fact.select("customer_key", "shipping_mode").distinct().join(customers, "customer_key", "left").select(
+        "region", "shipping_mode")
+    buyers = recent.select("customer_key").distinct().join(customers, "customer_key", "left").select(
+        "customer_key", "customer_name", "customer_segment", "region")
+    sales = fact_sales_inflation_audit(fact, customers, products)
+    return sales.select(F.lit("fact_sales").alias("table_name"), F.col("fact_sales_rows").alias("row_count")).unionByName(
+        row_counts({
+            "agg_profitability_by_subcategory": subcategories.distinct(),
+            "agg_shipping_performance_by_region": lanes.distinct(),
+            "agg_top_customers_by_spend": buyers.distinct().limit(top),
+        })
+    )
+
+
 def unparseable_dates(raw: DataFrame, date_columns: tuple[str, ...] = ("order_date", "ship_date")) -> DataFrame:
     """One row per record and date field whose text is present but not a date."""
     fields = F.explode(

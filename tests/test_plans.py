@@ -52,6 +52,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<quantity:string>" in text
 
 
+def test_row_counts_need_no_wide_join(spark, data_root):
+    text = plan_text(jobs.table_row_counts(spark, os.path.join(data_root, "sf0.01")))
+    assert "profit_margin_pct" not in text and "delivery_days" not in text
+
+
 def test_latest_year_side_is_broadcast(data):
     text = plan_text(marts.in_latest_year(data.sales, marts.latest_year(data.dates)))
     assert "BroadcastExchange" in text and "LeftSemi" in text
