@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import gold, silver
 from orderlake.operators.typed_lines import LineSpec, typed_order_lines
-from orderlake.sources.tables import COLUMN_SPECS, LANDING_FILES, ORDER_LINES, read_table, spread_small_input
+from orderlake.sources.tables import COLUMN_SPECS, LANDING_FILES, ORDER_LINES, read_table, spread_input
 
 
 class OrderData:
@@ -24,7 +24,7 @@ class OrderData:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return spread_small_input(read_table(self.spark, self.folder, ORDER_LINES))
+        return spread_input(read_table(self.spark, self.folder, ORDER_LINES))
 
     @cached_property
     def landing(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 ORDER_LINES = "order_lines"
 LANDING_FILES = "landing_files"
 COLUMN_SPECS = "column_specs"
+INPUT_PARTITIONS_CONF = "spark.orderlake.inputPartitions"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,16 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small scan over all cores; leave large scans alone.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal the rows out to as many partitions as ``spark.orderlake.inputPartitions`` names, if it is set.
 
-    A Parquet scan splits files at row-group boundaries, so a small table can
-    arrive as one or two busy tasks. When the scan yields fewer partitions than
-    the session has cores, a round-robin repartition to the default parallelism
-    costs a tiny shuffle and lets every core parse. A large input already has
-    at least that many splits and is never reshuffled.
+    Parquet files split at row groups only, so one small file keeps one core busy. Set
+    this to the number of cores when working on such files; large inputs need no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
