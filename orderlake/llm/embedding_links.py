@@ -21,7 +21,7 @@ from orderlake.llm.links import LINK_COLUMNS, LinkCount, deal_tiles, summarize_l
 from orderlake.session import materialize, ship_package
 
 MIN_COSINE = 0.9
-BLOCK_DIMENSIONS = 8
+BLOCK_DIMENSIONS = 16
 #: Vectors that one task compares with as many others, and how many rows of them at a time.
 TILE_VECTORS = 65_536
 STEP = 1024
