@@ -90,7 +90,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         turned, blocks = unit @ rotation(d), block_slices(d)
         part = turned[:, blocks[block]].astype(np.float32)
         limit = budget * part.shape[1] / d + 1e-4
-        square = np.einsum("ij,ij->i", part, part)
+        half, one = np.einsum("ij,ij->i", part, part)[:, None] / -2, np.ones((len(part), 1), np.float32)
+        # One product gives minus half the squared distance of every two rows.
+        left, right = np.hstack([part, half, one]), np.hstack([part, one, half])
         visitor, tile = rows["visitor"].to_numpy(bool), rows["tile"].to_numpy()
         across = rows["tile_a"][0] != rows["tile_b"][0]
         links = LinkCount(rows["copies"].to_numpy())
@@ -98,8 +100,8 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         for a in range(0, len(rows), STEP):
             for b in range(a, len(rows), STEP):
                 x, y = slice(a, a + STEP), slice(b, b + STEP)
-                near = part[x] @ part[y].T >= (square[x][:, None] + square[y][None, :] - limit) / 2
-                i, j = np.nonzero(near)
+                near = left[x] @ right[y].T >= np.float32(limit / -2)
+                i, j = np.divmod(np.flatnonzero(near), near.shape[1])
                 i, j = i + a, j + b
                 fit = (i < j) & ~(visitor[i] & visitor[j]) & ((tile[i] != tile[j]) | (not across))
                 i, j = i[fit], j[fit]
