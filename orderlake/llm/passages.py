@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already holds.
 
-Texts are cut into small units at line ends, sentence ends and capitalised words, so a
+Texts are cut into small units at line ends, punctuation and capitalised words, so a
 copied passage yields the same units wherever it stands. Units are normalised and
 hashed, the digests grouped over all documents, and the occurrence in the document
 of smallest id is kept. Elsewhere a run of repeated units goes if it is long enough.
@@ -22,7 +22,7 @@ from orderlake.session import materialize, ship_package
 
 #: Words that a run of repeated units needs to count as a passage: single common lines stay.
 MIN_WORDS = 30
-UNIT_START = re.compile(r"(?<=\n)(?=\S)|(?<=[.!?]\s)(?=\S)|(?<=\s)(?=[A-ZÀ-ÖØ-Þ])")
+UNIT_START = re.compile(r"(?<=\n)(?=\S)|(?<=[.,;:!?]\s)(?=\S)|(?<=\s)(?=[A-ZÀ-ÖØ-Þ])")
 SPAN = "struct<start:int,end:int>"
 
 

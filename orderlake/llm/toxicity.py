@@ -1,6 +1,6 @@
 """Score texts for toxicity with weakly supervised labels.
 
-Many voters, each a word stem or a pattern, say "toxic" or nothing. Some stems come
+Many voters, each a word stem, a word family or a pattern, say "toxic" or nothing. Some stems come
 from a short lexicon, most are found in labelled texts. A generative label model
 estimates how often each voter fires on toxic and on clean texts, how far voters
 repeat one another and how reliable the given labels are; a linear classifier then
@@ -23,6 +23,7 @@ from orderlake.session import ship_package
 
 TOXIC_SCORE = 0.7
 STEM_LENGTHS = (4, 5, 6, 7, 8)
+FAMILY = "*"
 MAX_STEMS = 500
 #: Least log-likelihood gain for a stem to be taken from labelled texts; chance finds stay below it.
 MIN_GAIN = 14.0
@@ -38,9 +39,21 @@ PATTERNS = (r"\bshut up\b", r"\bgo to hell\b", r"\bi hate you\b", r"\byou(?:'re|
 
 
 def stems_of(text: str) -> set[str]:
-    """Every word, without punctuation at its ends, and its first 4 to 8 letters."""
+    """Every word, without punctuation at its ends, and its first 4 to 8 letters.
+
+    A stem that several different words share is there a second time, marked with
+    ``FAMILY``: abuse draws on few word families, which ordinary texts touch only once.
+    """
     words = {w.strip(".,;:!?\"'()") for w in set(text.lower().split())}
-    return words.union(*({w[:n] for w in words if len(w) > n} for n in STEM_LENGTHS)) - {""}
+    shared = Counter(w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n)
+    return words.union(shared, (s + FAMILY for s, n in shared.items() if n > 1)) - {""}
+
+
+def _wider(stem: str) -> set[str]:
+    """Shorter stems that vote wherever ``stem`` does."""
+    plain = stem.removesuffix(FAMILY)
+    shorter = {plain[:n] for n in STEM_LENGTHS if n < len(plain)}
+    return shorter if plain == stem else shorter | {plain} | {s + FAMILY for s in shorter}
 
 
 class Voters:
@@ -84,7 +97,7 @@ def find_stems(texts: DataFrame) -> list[str]:
         .where((share > 0.8) & (gain > MIN_GAIN)).orderBy(gain.desc(), "stem").limit(MAX_STEMS).toPandas()["stem"]
     )
     chosen = set(found)
-    return sorted(s for s in chosen if not any(s[:n] in chosen for n in STEM_LENGTHS if n < len(s)))
+    return sorted(s for s in chosen if not _wider(s) & chosen)
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:

@@ -140,6 +140,12 @@ def test_classifiers_on_held_out_labels(spark, data_root):
     assert test[test.toxic == 1].predicted.mean() > 0.6
 
 
+def test_word_families_vote():
+    """Invented words: two of one family count as such, one does not."""
+    assert "grub*" in toxicity.stems_of("Grubling, a grubster!") and "grub*" not in toxicity.stems_of("grubling grubling")
+    assert toxicity._wider("grubs*") == {"grub", "grubs", "grub*"} and toxicity._wider("grubs") == {"grub"}
+
+
 def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", "en", "a"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -79,6 +79,14 @@ def test_repeated_passage_is_kept_once_with_offsets(spark):
         assert text is None or rows[i].text == rest + text[at:]
 
 
+def test_passage_inside_one_long_sentence_is_found(spark):
+    """A copied run without sentence ends or capitals is cut at its commas."""
+    run = ", ".join(" ".join(prose(20 + k, 8)).lower() for k in range(8))
+    docs = spark.createDataFrame([(k, f"{' '.join(prose(40 + k, 9))} {run} {' '.join(prose(60 + k, 9))}") for k in (1, 2)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    assert rows[1].removed == [] and len(rows[2].text.split()) <= 18 + 16
+
+
 def brute_force_links(texts: dict[int, str], threshold: float) -> tuple[dict[int, int], dict[int, int]]:
     grams = {}
     for i, t in texts.items():
