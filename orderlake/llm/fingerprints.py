@@ -1,7 +1,7 @@
 """Fingerprint documents as Merkle trees, with Spark SQL functions only.
 
-Leaves are sentences, their parents are paragraphs (lines), groups of paragraphs
-form sections, and the root covers the whole text. Equal roots mean equal texts;
+Leaves are sentences, long ones cut into pieces, their parents are paragraphs (lines),
+groups of paragraphs form sections, and the root covers the whole text. Equal roots mean equal texts;
 differing branches lead to the edited paragraphs.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 #: The separators stay with the unit before them, so the tree covers every character.
 PARAGRAPH_BREAK = r"(?<=\n)"
-SENTENCE_BREAK = r"(?<=[.!?;|] )"
+#: A leaf ends with its sentence, or after 64 characters. So an edit far into a long sentence leaves its start alone.
+LEAF = r"(?s).{1,62}?[.!?;|] |.{1,64}"
 PARAGRAPHS_PER_SECTION = 8
 LEAF_DIGITS = 8
 
@@ -29,7 +30,7 @@ def merkle_tree(text: Column) -> Column:
     """
     paragraphs = F.transform(
         F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK),
-        lambda p: F.transform(F.split(p, SENTENCE_BREAK), lambda s: F.sha2(s, 256)),
+        lambda p: F.transform(F.regexp_extract_all(p, F.lit(LEAF), F.lit(0)), lambda s: F.sha2(s, 256)),
     )
     with_nodes = F.transform(paragraphs, lambda leaves: F.struct(_node(leaves).alias("node"), leaves.alias("leaves")))
     leaves = lambda t: F.transform(F.flatten(t["leaves"]), lambda d: F.substring(d, 1, LEAF_DIGITS))
