@@ -10,12 +10,13 @@ Files arrive in ``arrived_at`` order and are merged in batches of any size.
 * Dimensions are append-only sets of attribute tuples: a batch appends the
   tuples that are not stored yet (NULL equals NULL).
 * Gold marts are kept as additive partial aggregates (exact decimal sums,
-  counts, min/max, distinct-key sets) updated with the fact_sales rows a
-  batch adds, and presented from those partials exactly as a full rebuild.
+  counts, min/max, distinct-key sets) of the fact_sales rows each batch
+  adds, and presented from those partials exactly as a full rebuild.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -152,6 +153,16 @@ class _dynamic_partition_overwrite:
             self.spark.conf.set(self.KEY, self.previous)
 
 
+DIMENSIONS = {"dim_customers": silver.CUSTOMER_COLUMNS, "dim_products": silver.PRODUCT_COLUMNS}
+
+
+def new_tuples(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines' attribute tuples that ``stored`` lacks (NULL equals NULL), staged so appending them is safe."""
+    new = silver.distinct_tuples(cleaned, stored.columns)
+    same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in stored.columns])
+    return _stage(new.join(stored, same, "left_anti"), "dimension-staging").select(*stored.columns)
+
+
 @dataclass
 class DimensionMerge:
     """Customer and product dimensions kept as append-only sets of attribute tuples."""
@@ -161,23 +172,11 @@ class DimensionMerge:
 
     def merge(self, lines: DataFrame) -> None:
         cleaned = silver.cleaned_lines(typed_order_lines(lines, self.spec), self.spec.defaults)
-        for table, fresh in self.fresh_tuples(cleaned).items():
-            fresh.write.insertInto(self.catalog.name("silver", table))
-
-    def fresh_tuples(self, cleaned: DataFrame) -> dict[str, DataFrame]:
-        """Per dimension, the batch's tuples not stored yet, staged so appending them is safe."""
-        out = {}
-        for table, columns in (("dim_customers", silver.CUSTOMER_COLUMNS), ("dim_products", silver.PRODUCT_COLUMNS)):
-            new = silver.distinct_tuples(cleaned, columns)
+        for table, columns in DIMENSIONS.items():
             name = self.catalog.name("silver", table)
             if not self.catalog.exists("silver", table):
-                new.limit(0).write.format("parquet").saveAsTable(name)
-            stored = self.catalog.read("silver", table)
-            same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in columns])
-            staging = scratch_path(self.catalog.spark, "dimension-staging")
-            new.join(stored, same, "left_anti").write.parquet(staging)
-            out[table] = self.catalog.spark.read.parquet(staging).select(*columns)
-        return out
+                silver.distinct_tuples(cleaned, columns).limit(0).write.format("parquet").saveAsTable(name)
+            new_tuples(cleaned, self.catalog.read("silver", table)).write.insertInto(name)
 
     def customers(self) -> DataFrame:
         return self.catalog.read("silver", "dim_customers")
@@ -225,7 +224,7 @@ def _partials(sales: DataFrame) -> dict[str, DataFrame]:
 
 
 def _combine(name: str, parts: DataFrame) -> DataFrame:
-    """Fold stored and new partials of one kind into one row per key (sums add, extremes compare)."""
+    """Fold all batches' partials of one kind into one row per key (sums add, extremes compare)."""
     keys = {"mart_profit_parts": PROFIT_KEYS, "mart_ship_parts": SHIP_KEYS, "mart_spend_parts": SPEND_KEYS,
             "mart_spend_orders": [*SPEND_KEYS, "order_id"]}[name]
     aggs = {
@@ -251,79 +250,95 @@ class IncrementalStar:
     dimension rows; older lines joined to dimension rows new in this batch
     (a key that gained a second variant multiplies old lines). Only those rows
     are joined and aggregated.
+
+    A batch counts wholly or not at all. Its rows are stored with the id of the attempt
+    that wrote them, in ``<table>_rows``, and the tables, which are views, show them once
+    gold's ``merged_batches`` lists that attempt. So a failed batch can simply be added again.
     """
 
     catalog: Catalog
     spec: LineSpec
 
-    def __post_init__(self):
-        self.dims = DimensionMerge(self.catalog, self.spec)
-
-    def _append(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        name = self.catalog.name(layer, table)
+    def _create(self, layer: str, table: str, like: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """The table's rows of all merged batches; an empty table with the columns of ``like`` at first."""
         if not self.catalog.exists(layer, table):
-            df.limit(0).write.format("parquet").partitionBy(*(partition_by or [])).saveAsTable(name)
-        df.select(*self.catalog.spark.table(name).columns).write.insertInto(name)
+            rows = self.catalog.name(layer, f"{table}_rows")
+            empty = like.limit(0).withColumn("attempt", F.lit(""))
+            empty.write.format("parquet").mode("ignore").partitionBy("attempt", *partition_by).saveAsTable(rows)
+            columns = ", ".join(f"`{c}`" for c in like.columns)
+            merged = f"SELECT attempt FROM {self.catalog.name('gold', 'merged_batches')}"
+            self.catalog.spark.sql(
+                f"CREATE VIEW {self.catalog.name(layer, table)} AS SELECT {columns} FROM {rows} WHERE attempt IN ({merged})"
+            )
+        return self.catalog.read(layer, table)
+
+    def _append(self, layer: str, table: str, df: DataFrame, attempt: str) -> None:
+        rows = self.catalog.name(layer, f"{table}_rows")
+        stamped = df.withColumn("attempt", F.lit(attempt))
+        stamped.select(*self.catalog.spark.table(rows).columns).write.insertInto(rows)
+
+    def add_batch(self, lines: DataFrame, batch: str | None = None) -> None:
+        """Add one delivery; one that was merged before changes nothing.
+
+        ``batch`` names the delivery. By default its records, file names included, identify it.
+        """
+        spark, log = self.catalog.spark, self.catalog.name("gold", "merged_batches")
+        if not self.catalog.exists("gold", "merged_batches"):
+            spark.createDataFrame([], "batch string, attempt string").write.format("parquet").saveAsTable(log)
+        batch = batch or _content_id(lines)
+        if spark.table(log).where(F.col("batch") == batch).isEmpty():
+            attempt = uuid.uuid4().hex
+            self._store(lines, attempt)
+            spark.createDataFrame([(batch, attempt)], "batch string, attempt string").write.insertInto(log)
+        self._present()
 
-    def add_batch(self, lines: DataFrame) -> None:
+    def _store(self, lines: DataFrame, attempt: str) -> None:
+        """Write all rows that the lines add to silver and gold under ``attempt``."""
         cleaned = _stage(silver.cleaned_lines(typed_order_lines(lines, self.spec), self.spec.defaults), "batch-lines")
-        new_fact = silver.fact_orders(cleaned)
-        fresh = self.dims.fresh_tuples(cleaned)
-        fresh_c, fresh_p = fresh["dim_customers"], fresh["dim_products"]
-        old_c, old_p = self.dims.customers(), self.dims.products()
+        new_fact, new_dates = silver.fact_orders(cleaned), silver.dim_date(cleaned)
+        old_fact = self._create("silver", "fact_orders", new_fact)
+        old_dates = self._create("silver", "dim_date", new_dates)
+        old_c, old_p = [self._create("silver", t, silver.distinct_tuples(cleaned, c)) for t, c in DIMENSIONS.items()]
+        fresh_c, fresh_p = new_tuples(cleaned, old_c), new_tuples(cleaned, old_p)
         all_c, all_p = old_c.unionByName(fresh_c), old_p.unionByName(fresh_p)
-        first = not self.catalog.exists("silver", "fact_orders")
-        parts = [gold.fact_sales(new_fact, all_c, all_p)]
-        if not first:
-            old_fact = self.catalog.read("silver", "fact_orders")
-            via_c = old_fact.join(fresh_c.select("customer_key").distinct(), "customer_key", "left_semi")
-            via_p = old_fact.join(fresh_p.select("product_key").distinct(), "product_key", "left_semi")
+        via_c = old_fact.join(fresh_c.select("customer_key").distinct(), "customer_key", "left_semi")
+        via_p = old_fact.join(fresh_p.select("product_key").distinct(), "product_key", "left_semi")
+        delta = _stage(reduce(DataFrame.unionByName, [
+            gold.fact_sales(new_fact, all_c, all_p),
             # Old lines x new customer rows x any product row (NULL product keys join nothing).
-            parts.append(_restricted_star(via_c, fresh_c, all_p, products_how="left"))
+            _restricted_star(via_c, fresh_c, all_p, products_how="left"),
             # Old lines x old customer rows x new product rows.
-            parts.append(_restricted_star(via_p, old_c, fresh_p, products_how="inner"))
-        delta = _stage(reduce(DataFrame.unionByName, parts), "sales-delta")
-
-        # Silver now equals silver_build over all lines so far.
-        self._append("silver", "fact_orders", new_fact)
-        for table, df in fresh.items():
-            self._append("silver", table, df)
-        new_dates = silver.dim_date(cleaned)
-        if not first:
-            new_dates = new_dates.join(self.catalog.read("silver", "dim_date"), "calendar_date", "left_anti")
-        self._append("silver", "dim_date", _stage(new_dates, "new-dates"))
-
-        # Gold: append the new fact_sales rows, fold the partials, present the marts.
-        self._append("gold", "fact_sales", delta)
+            _restricted_star(via_p, old_c, fresh_p, products_how="inner"),
+        ]), "sales-delta")
+
+        self._append("silver", "fact_orders", new_fact, attempt)
+        self._append("silver", "dim_customers", fresh_c, attempt)
+        self._append("silver", "dim_products", fresh_p, attempt)
+        self._append("silver", "dim_date", new_dates.join(old_dates, "calendar_date", "left_anti"), attempt)
+        self._create("gold", "fact_sales", delta)
+        self._append("gold", "fact_sales", delta, attempt)
         for name, part in _partials(delta).items():
-            if name == "mart_spend_orders":
-                # A set that grows with all orders: append only keys not stored yet.
-                self._append_new_keys(name, part)
-                continue
-            stored = self.catalog.read("gold", name) if self.catalog.exists("gold", name) else None
-            merged = _combine(name, part if stored is None else stored.unionByName(part))
-            self.catalog.write(merged, "gold", name)
-        self._present()
+            self._create("gold", name, part, ("order_year",) if name == "mart_spend_orders" else ())
+            self._append("gold", name, part, attempt)
 
-    def _append_new_keys(self, table: str, keys: DataFrame) -> None:
-        """Append the rows of ``keys`` not stored yet (NULL equals NULL), partitioned by order year."""
-        if self.catalog.exists("gold", table):
-            stored = self.catalog.read("gold", table)
-            same = reduce(lambda a, b: a & b, [keys[c].eqNullSafe(stored[c]) for c in keys.columns])
-            keys = keys.join(stored, same, "left_anti")
-        self._append("gold", table, _stage(keys, "new-order-keys"), partition_by=["order_year"])
+    def _parts(self, name: str) -> DataFrame:
+        return _combine(name, self.catalog.read("gold", name))
 
     def _present(self) -> None:
-        self.catalog.write(present_profitability(self.catalog.read("gold", "mart_profit_parts")), "gold",
-                           "agg_profitability_by_subcategory")
-        self.catalog.write(present_shipping(self.catalog.read("gold", "mart_ship_parts")), "gold",
-                           "agg_shipping_performance_by_region")
         latest = marts.latest_year(self.catalog.read("silver", "dim_date"))
-        self.catalog.write(
-            present_top_customers(self.catalog.read("gold", "mart_spend_parts"),
-                                  self.catalog.read("gold", "mart_spend_orders"), latest),
-            "gold", "agg_top_customers_by_spend",
-        )
+        for table, mart in {
+            "agg_profitability_by_subcategory": present_profitability(self._parts("mart_profit_parts")),
+            "agg_shipping_performance_by_region": present_shipping(self._parts("mart_ship_parts")),
+            "agg_top_customers_by_spend": present_top_customers(
+                self._parts("mart_spend_parts"), self._parts("mart_spend_orders"), latest
+            ),
+        }.items():
+            self.catalog.write(mart, "gold", table)
+
+
+def _content_id(lines: DataFrame) -> str:
+    """Number of records and the sum of their hashes: the same for the same records in any order."""
+    return "-".join(map(str, lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(20,0)"))).first()))
 
 
 def _restricted_star(lines: DataFrame, customers: DataFrame, products: DataFrame, products_how: str) -> DataFrame:
