@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +95,8 @@ def customer_spend_forecast(fact: DataFrame, horizon_days: int = 365, model_path
 
     Training pairs features as of (last day - horizon) with the spend that
     followed in the next horizon; the fitted model then scores features as of
-    the last day. Gradient-boosted trees with absolute loss resist the few
-    very large accounts.
+    the last day. A linear model of expected spend keeps totals and large accounts
+    in proportion, and one pass over the customers fits it.
     """
     lines = fact.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
     as_of = lines.agg(F.max("order_date").alias("_ref")).withColumn("_one", F.lit(1))
@@ -109,8 +109,8 @@ def customer_spend_forecast(fact: DataFrame, horizon_days: int = 365, model_path
     )
     train = train_x.join(after, "customer_key", "left").fillna({"label": 0.0})
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, lossType="absolute", seed=5)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    linear = LinearRegression(labelCol="label", featuresCol="features", regParam=1.0)
+    model = Pipeline(stages=[assembler, linear]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(_customer_features(lines, as_of))

@@ -14,6 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderlake import jobs
+from orderlake.operators.forecast import customer_spend_forecast, monthly_sales_forecast
 from orderlake.orders import OrderData
 
 
@@ -111,9 +112,33 @@ def test_kmeans_segments_cover_customers(spark, folder):
 
 def test_forecasts_are_complete(spark, folder):
     fc = jobs.monthly_sales_forecast(spark, folder)
-    cats = OrderData(spark, folder).sales.where(F.col("order_date").isNotNull()).select("product_category").distinct().count()
+    cats = OrderData(spark, folder).cleaned.where(F.col("order_date").isNotNull()).select("product_category").distinct().count()
     assert fc.count() == 3 * cats
     assert fc.where(F.col("forecast_sales") < 0).count() == 0
     spend = jobs.customer_spend_forecast(spark, folder)
     assert spend.where(F.col("predicted_next_year_spend") < 0).count() == 0
     assert spend.select("customer_key").distinct().count() == spend.count()
+
+
+def test_spend_forecast_beats_simple_guesses(spark, folder):
+    """Forecast the last year of orders from those before it."""
+    fact = OrderData(spark, folder).fact.where(F.col("order_date").isNotNull())
+    cutoff = F.lit(fact.agg(F.date_sub(F.max("order_date"), 365)).first()[0])
+    spent = fact.where(F.col("order_date") > cutoff).groupBy("customer_key").agg(F.sum("sales_amount").cast("double").alias("y"))
+    forecast = customer_spend_forecast(fact.where(F.col("order_date") <= cutoff))
+    found = forecast.join(spent, "customer_key", "left").fillna({"y": 0.0}).toPandas()
+    error = lambda guess: float(((guess - found.y) ** 2).mean() ** 0.5)
+    predicted = error(found.predicted_next_year_spend)
+    assert predicted < 0.9 * error(found.y.mean()) and predicted < 0.9 * error(found.last_year_spend)
+
+
+def test_sales_forecast_beats_the_mean_month(spark, folder):
+    """Forecast each category's last three months from those before them."""
+    lines = OrderData(spark, folder).cleaned.where(F.col("order_date").isNotNull() & F.col("product_category").isNotNull())
+    cutoff = F.lit(lines.agg(F.add_months(F.trunc(F.max("order_date"), "month"), -3)).first()[0])
+    month = F.trunc("order_date", "month")
+    totals = lines.groupBy("product_category", month.alias("forecast_month")).agg(F.sum("sales_amount").cast("double").alias("y"))
+    mean = totals.where(F.col("forecast_month") < cutoff).groupBy("product_category").agg(F.avg("y").alias("mean"))
+    forecast = monthly_sales_forecast(lines.where(F.col("order_date") < cutoff))
+    found = forecast.join(totals, ["product_category", "forecast_month"]).join(mean, "product_category").toPandas()
+    assert len(found) and (found.forecast_sales - found.y).abs().mean() < (found["mean"] - found.y).abs().mean()
