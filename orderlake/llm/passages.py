@@ -1,9 +1,10 @@
 """Remove passages that an earlier document already holds.
 
-Texts are cut into small units at line ends, punctuation and capitalised words, so a
-copied passage yields the same units wherever it stands. Units are normalised and
-hashed, the digests grouped over all documents, and the occurrence in the document
-of smallest id is kept. Elsewhere a run of repeated units goes if it is long enough.
+A passage is a run of at least ``MIN_WORDS`` words. Texts are cut at line ends, punctuation
+and capitalised words, and every run of exactly that many words that starts or ends at
+a cut is hashed, without case and punctuation. The digests are grouped over all documents, and
+the occurrence in the document of smallest id is kept. So words go only where they stood
+together in an earlier document, however common each of them is.
 """
 
 from __future__ import annotations
@@ -20,31 +21,66 @@ from pyspark.sql import functions as F
 
 from orderlake.session import materialize, ship_package
 
-#: Words that a run of repeated units needs to count as a passage: single common lines stay.
+#: Words that must stand together in an earlier document to count as a passage: single common lines stay.
 MIN_WORDS = 30
-UNIT_START = re.compile(r"(?<=\n)(?=\S)|(?<=[.,;:!?]\s)(?=\S)|(?<=\s)(?=[A-ZÀ-ÖØ-Þ])")
+PUNCTUATION = ".,;:!?"
 SPAN = "struct<start:int,end:int>"
+STARTS_UNIT, ENDS_UNIT = 1, 2
+#: Runs are hashed as polynomials modulo 2**64; the base is odd, so it has an inverse.
+BASE = 0x9E3779B97F4A7C15
 
 
-def units(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Unit borders (first 0, last the text's length), 64-bit digests and word counts."""
-    borders = sorted({0, *(m.start() for m in UNIT_START.finditer(text)), len(text)})
-    words = [[w.strip(".,;:!?") for w in text[a:b].lower().split()] for a, b in zip(borders, borders[1:])]
-    digests = [xxhash.xxh3_64_intdigest(" ".join(w)) for w in words]
-    return borders, np.array(digests, np.uint64).view(np.int64), np.array([len(w) for w in words], np.int64)
+class Words(dict):
+    """Digest of each word without case and punctuation, its two low bits telling whether a unit starts or ends there."""
 
+    def __missing__(self, word: str) -> int:
+        cut = STARTS_UNIT * word[0].isupper() + ENDS_UNIT * (word[-1] in PUNCTUATION)
+        self[word] = value = xxhash.xxh3_64_intdigest(word.lower().strip(PUNCTUATION)) & ~3 | cut
+        return value
 
-def repeated_spans(text: str, repeated: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Spans of consecutive units seen before, in other documents or earlier in this text."""
-    borders, digests, words = units(text)
-    if not len(digests):
+
+def runs(text: str, known: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """First word and 64-bit digest of every run of ``min_words`` words that starts or ends at a cut.
+
+    Units longer than a run are also cut every ``min_words`` words, so runs cover a copied unit whole.
+    """
+    words: list[str] = []
+    lines = [0]
+    for line in text.split("\n"):
+        words += line.split()
+        lines.append(len(words))
+    n = len(words)
+    if n < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    values = np.fromiter(map(known.__getitem__, words), np.uint64, n)
+    cut = np.zeros(n + 1, bool)
+    cut[lines] = True
+    cut[:-1] |= values & np.uint64(STARTS_UNIT) > 0
+    cut[1:] |= values & np.uint64(ENDS_UNIT) > 0
+    place = np.arange(n + 1)
+    since = place - np.maximum.accumulate(np.where(cut, place, 0))
+    first = np.flatnonzero((since % min_words == 0)[: n - min_words + 1] | cut[min_words:])
+    powers, inverses = (np.cumprod(np.full(n, b, np.uint64)) for b in (BASE, pow(BASE, -1, 2**64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values >> np.uint64(2)) * powers)])
+    return first, ((sums[first + min_words] - sums[first]) * inverses[first]).view(np.int64)
+
+
+def repeated_spans(text: str, repeated: np.ndarray, known: Words, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Spans of the runs seen before, in other documents or earlier in this text."""
+    first, digests = runs(text, known, min_words)
+    if not len(first):
+        return []
+    _, earliest, which = np.unique(digests, return_index=True, return_inverse=True)
+    again = first[np.isin(digests, repeated) | (first - first[earliest][which] >= min_words)]
+    if not len(again):
         return []
-    again = np.ones(len(digests), bool)
-    again[np.unique(digests, return_index=True)[1]] = False
-    again |= np.isin(digests, repeated)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], again, [0]])))
-    before = np.concatenate([[0], np.cumsum(words)])
-    return [(borders[a], borders[b]) for a, b in zip(edges[::2], edges[1::2]) if before[b] - before[a] >= min_words]
+    borders = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)]
+    borders[0] = 0
+    change = np.zeros(len(borders) + 1, np.int64)
+    change[again + 1] += 1
+    change[again + min_words + 1] -= 1
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
+    return [(borders[a], borders[b]) for a, b in zip(edges[::2], edges[1::2])]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -59,7 +95,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(units(t.as_py())[1]) for t in batch.column("text")]
+            known = Words()
+            found = [np.unique(runs(t.as_py(), known, min_words)[1]) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -71,9 +108,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.pandas_udf(f"array<{SPAN}>")
     def spans(texts: pd.Series, repeated: pd.Series) -> pd.Series:
-        none = np.empty(0, np.int64)
+        none, known = np.empty(0, np.int64), Words()
         return pd.Series([
-            [{"start": a, "end": b} for a, b in repeated_spans(t or "", none if r is None else np.asarray(r), min_words)] for t, r in zip(texts, repeated)
+            [{"start": a, "end": b} for a, b in repeated_spans(t or "", none if r is None else np.asarray(r), known, min_words)] for t, r in zip(texts, repeated)
         ], dtype=object)
 
     found = rows.join(marks.hint("shuffle_hash"), "id", "left").withColumn("removed", spans("text", "digests"))

@@ -79,6 +79,16 @@ def test_repeated_passage_is_kept_once_with_offsets(spark):
         assert text is None or rows[i].text == rest + text[at:]
 
 
+def test_new_text_of_known_words_stays(spark):
+    """An invented list whose every name an earlier document holds, but never in this order."""
+    names = [w.title() for w in prose(7, 60)]
+    texts = {k: f"{' '.join(prose(100 + k, 9))}, {name}, {' '.join(prose(200 + k, 9))}" for k, name in enumerate(names)}
+    texts |= {100: ", ".join(names), 101: " ".join(reversed(names)), 102: "so " + ", ".join(names)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs).collect()}
+    assert rows == texts | {102: "so "}
+
+
 def test_passage_inside_one_long_sentence_is_found(spark):
     """A copied run without sentence ends or capitals is cut at its commas."""
     run = ", ".join(" ".join(prose(20 + k, 8)).lower() for k in range(8))
