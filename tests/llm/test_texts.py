@@ -72,6 +72,7 @@ def test_repeated_passage_is_kept_once_with_offsets(spark):
     assert len(rows) == len(texts)
     assert rows[None].text == passage and rows[12].text is None and rows[13].text == "" and rows[11].text == "Short line."
     assert rows[9].text == f"{own[3]}\nShort line."
+    assert rows[2].removed == [] and rows[5].text == f"{own[0]} {own[1]}"
     for i, text in texts:
         at, rest = 0, ""
         for span in rows[i].removed:
@@ -89,6 +90,14 @@ def test_new_text_of_known_words_stays(spark):
     assert rows == texts | {102: "so "}
 
 
+@pytest.mark.parametrize("change", [str.upper, str.title, str.lower])
+def test_passage_in_other_case_is_found(spark, change):
+    passage = "The " + " ".join(prose(3, 30)) + ". And " + " ".join(prose(4, 30)) + "."
+    docs = spark.createDataFrame([(1, passage), (2, f"before\n{change(passage)}\nafter")], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs).collect()}
+    assert rows == {1: passage, 2: "before\nafter"}
+
+
 def test_passage_inside_one_long_sentence_is_found(spark):
     """A copied run without sentence ends or capitals is cut at its commas."""
     run = ", ".join(" ".join(prose(20 + k, 8)).lower() for k in range(8))
