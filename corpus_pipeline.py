@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.llm import jobs, mixing, near_duplicates, pii, quality
+from orderlake.llm import mixing, near_duplicates, packing, pii, quality
 from orderlake.session import materialize
 from orderlake.sources.tables import read_table
 
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all documents in training sequences: one row per piece."""
-    return jobs.pack(docs)
+    """Place all documents in training sequences: one row per piece, with its token ids.
+
+    ``packing.assemble_sequences`` joins the pieces of each sequence.
+    """
+    return packing.pack_pieces(packing.cut_into_pieces(docs))
 
 
 STAGES = [

@@ -40,13 +40,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document, cut where it must be, in sequences of 1024 tokens."""
-    return pack(read_table(spark, folder, DOCUMENTS))
-
-
-def pack(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes, with a check sum of its token ids."""
-    pieces = packing.cut_into_pieces(docs)
+    """Where each piece of the documents goes in sequences of 1024 tokens, with a check sum of its token ids."""
+    pieces = packing.cut_into_pieces(read_table(spark, folder, DOCUMENTS))
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import embedding_links, mixing, packing, quality, toxicity, warc
 from orderlake.session import scratch_path
 
@@ -67,6 +68,22 @@ def test_packed_documents_read_back(spark):
     assert packing.pack_pieces(packing.cut_into_pieces(docs.limit(0))).count() == 0
 
 
+def test_pipeline_returns_training_data(spark, data_root):
+    """The token ids of the last stage give the texts that went into it."""
+    from tokenizers import Tokenizer
+    import os
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {1: "A short text.", 2: "word " * 3000, 3: "Zürich, où ça?"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_root)
+    pieces = sorted(packed.collect(), key=lambda r: r.piece)
+    for i, text in texts.items():
+        ids = np.frombuffer(b"".join(r.token_ids for r in pieces if r.doc_id == i), "<u4").tolist()
+        assert ids[-1] == 2 and tokenizer.decode(ids[:-1]) == text
+    assert sum(len(r.token_ids) for r in packing.assemble_sequences(packed).collect()) == sum(len(r.token_ids) for r in pieces)
+
+
 def test_archives_read_back(spark):
     long = "é<p>" * 5000
     marks = (warc.RECORD_START + "response\r\n\r\n") * 3 + "WARC/1.1"
