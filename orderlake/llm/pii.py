@@ -79,6 +79,25 @@ class Kind:
 
 _PHONE_RUN = " ().0-9-"
 
+#: Countries by the length of their IBANs. So a word in capitals after one is not taken for its last group.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Groups of four up to the country's length; other countries' IBANs end where the groups do."""
+    known = [
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{(n - 4) // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+        for n, countries in IBAN_LENGTHS.items()
+    ]
+    others = rf"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}+(?: ?[A-Z0-9]{{1,3}})?+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*known, others])})(?![A-Za-z0-9])"
+
+
 #: These kinds are kept wherever they are confirmed.
 BASE_KINDS = (
     Kind(
@@ -103,7 +122,7 @@ BASE_KINDS = (
 #: These count only with a passed check sum or a context word nearby.
 CONTEXT_KINDS = (
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        "iban", _iban_pattern(),
         _is_iban, 0.9, "iban|bank|account", lambda t: t.rlike("[A-Z]{2}[0-9]{2}"),
     ),
     Kind(

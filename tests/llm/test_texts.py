@@ -40,6 +40,17 @@ def test_personal_data_spans(spark):
     assert len(rows) == len(PERSONAL)
 
 
+def test_iban_before_words_in_capitals(spark):
+    """Made-up accounts, those of the countries' published examples."""
+    ibans = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES9121000418450200051332", "SE45 5000 0000 0583 9825 7466",
+             "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = [" EUR", " BIC GEBABEBB", " BANK AND MORE WORDS IN CAPITALS STAND HERE", " DE89 3704 0044 0532 0130 00", ".", ""]
+    docs = spark.createDataFrame([(i + a, i) for i in ibans for a in after], "text string, iban string")
+    for r in pii.find_personal_data(docs).collect():
+        found = [r.text[s.start:s.end] for s in r.pii_spans if s.kind == "iban"]
+        assert found == [r.iban] + ["DE89 3704 0044 0532 0130 00"] * r.text.endswith(" DE89 3704 0044 0532 0130 00"), r.text
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(i, t) for i, t in PERSONAL], "doc_id long, text string")
     masked = {(r.doc_id, r.text) for r in pii.mask_personal_data(docs).collect()}
