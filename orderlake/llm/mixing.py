@@ -2,7 +2,8 @@
 
 A source's weight is its token share raised to an exponent below one, which lifts
 small sources. The exponent is found by bisection, so that no source is repeated
-more often than allowed or the mix reaches an entropy. Each source is then read in
+more often than allowed or the mix reaches an entropy. Sources that together hold next to no
+tokens have no say in it, but keep to the limit too. Each source is then read in
 full passes, every pass in a new random order, and its tokens are spread evenly over
 blocks: each block holds every source at its weight.
 """
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from orderlake.session import materialize
 
 MAX_PASSES = 1.5
+#: The smallest sources that together hold at most this share of all tokens don't decide the exponent.
+TAIL_SHARE = 0.001
 BLOCK_TOKENS = 1_000_000
 SLICE_DOCUMENTS = 10_000
 PRECISION = 1e-9
@@ -38,6 +41,17 @@ def exponent_for_passes(largest: float, smallest: float, max_passes: float) -> f
     return bisect(lambda a: (1 - a) * math.log(largest / smallest) <= math.log(max_passes))
 
 
+def smallest_beyond_tail(sources: DataFrame) -> int:
+    """Tokens of the smallest source that decides the exponent, found among at most 64 classes of size."""
+    classes = sources.groupBy(F.floor(F.log2("tokens")).alias("size")).agg(F.min("tokens").alias("least"), F.sum("tokens").alias("tokens")).collect()
+    total, held = sum(c.tokens for c in classes), 0
+    for c in sorted(classes, key=lambda c: c.size):
+        held += c.tokens
+        if held > TAIL_SHARE * total:
+            return c.least
+    return 1
+
+
 def exponent_for_entropy(sources: DataFrame, target: float, steps: int = 32) -> float:
     """The largest exponent whose mix has at least ``target`` times the entropy of equal weights.
 
@@ -77,15 +91,16 @@ def mix_sources(
         "mix-documents",
     )
     sources = known.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
-    largest, smallest, _ = bounds = sources.agg(F.max("tokens"), F.min("tokens"), F.sum("tokens")).first()
+    largest = sources.agg(F.max("tokens")).first()[0]
+    limit = math.inf if target_entropy is not None else max(float(max_passes), 1.0)
     if largest is None:
-        bounds, exponent = (1, 1, 1), 1.0
+        largest, exponent = 1, 1.0
     elif target_entropy is not None:
         exponent = exponent_for_entropy(sources, target_entropy)
     else:
-        exponent = exponent_for_passes(largest, smallest, max_passes)
+        exponent = exponent_for_passes(largest, smallest_beyond_tail(sources), max_passes)
 
-    passes = F.pow(F.lit(float(bounds[0])) / F.col("tokens"), F.lit(1 - exponent))
+    passes = F.least(F.pow(F.lit(float(largest)) / F.col("tokens"), F.lit(1 - exponent)), F.lit(limit))
     budgets = sources.select(
         F.col("source").alias("s"), (F.round(passes * F.col("tokens"))).cast("long").alias("budget"), F.col("tokens").alias("source_tokens"),
         F.ceil(F.col("n") / SLICE_DOCUMENTS).cast("int").alias("slices"),

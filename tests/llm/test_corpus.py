@@ -117,6 +117,14 @@ def test_mix_meets_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_tiny_source_leaves_the_mix_alone(spark):
+    """One document of a mistyped source, made up for this test, changes no other source's weight."""
+    rows = [(k, "big" if k < 600 else "small", "w " * 50) for k in range(660)] + [(660, "smal", "two words")]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_passes=1.5)
+    read = {r.source: r.t for r in mix.groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
+    assert read["big"] == 30_000 and abs(read["small"] / 3000 - 1.5) < 0.05 and 2 <= read["smal"] <= 4
+
+
 def test_exponent_reaches_entropy(spark):
     tokens = [900.0, 50.0, 30.0, 20.0]
     a = mixing.exponent_for_entropy(spark.createDataFrame([(t,) for t in tokens], "tokens double"), 0.8)
