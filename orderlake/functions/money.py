@@ -1,10 +1,15 @@
 """Exact decimal arithmetic for money, margins and means.
 
-Measures are typed as doubles, but totals and rounded figures must not depend
-on partition order or on binary floating point. Each measure is therefore
-re-read as a fixed-scale decimal (the text carries at most ``MONEY_SCALE``
-places), summed exactly, and rounded half away from zero. Quotients are
-rounded with integer arithmetic so no intermediate rounding can flip a digit.
+Measures are typed as doubles, but totals and rounded figures must not depend on
+partition order or on binary floating point. Each measure therefore stands for the
+decimal number its text spelled (a double's shortest decimal form), and a total keeps
+its digits in two classes:
+
+* ``exact``: the digits from 10^15 down to 10^-12, summed as decimals;
+* ``rest``: what lies outside them, summed as doubles. It is NULL for ordinary money.
+
+So an absurd amount of 1e300 beside one of 0.01 neither stops a job nor swallows the
+cents once it is taken back out. Results are rounded half away from zero.
 """
 
 from __future__ import annotations
@@ -14,22 +19,121 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY_SCALE = 4
-MONEY = DecimalType(22, MONEY_SCALE)
-#: Larger magnitudes, which no amount of money has, count as this much: sums of them
-#: still fit a decimal, so one absurd field cannot stop a job or touch other groups.
-MONEY_LIMIT = 1e17
 _WIDE_INT = DecimalType(38, 0)
 
+#: Digits of one measure that are summed as decimals. Sums have ten digits more.
+_EXACT = DecimalType(28, 12)
+_EXACT_LIMIT = 1e16
+# A total below 10^19, with room for the factors of a rounded quotient.
+_QUOTIENT = DecimalType(31, 12)
+
+
+def _has_few_places(value: Column) -> Column:
+    """Whether a double is the nearest one to a decimal with ``MONEY_SCALE`` places, as money is."""
+    unit = F.lit(float(10**MONEY_SCALE))
+    return F.rint(value * unit) / unit == value
+
+
+def _exact_part(value: Column) -> Column:
+    return F.when(F.abs(value) < F.lit(_EXACT_LIMIT), value).cast(_EXACT)
+
+
+def _rest_part(value: Column) -> Column:
+    further_places = F.when(F.abs(value) < F.lit(_EXACT_LIMIT), value).cast(DecimalType(37, 21)) - _exact_part(value)
+    return F.when(F.abs(value) >= F.lit(_EXACT_LIMIT), value).when(~_has_few_places(value), further_places.cast("double"))
+
+
+def _total(exact: Column, rest: Column) -> Column:
+    return F.struct(exact.alias("exact"), rest.alias("rest"))
+
+
+def as_total(value: Column) -> Column:
+    """One double measure as a total."""
+    return _total(_exact_part(value), _rest_part(value))
+
+
+def exact_sum(value: Column) -> Column:
+    """Total of a double measure (aggregate). Read it with the functions below."""
+    return _total(F.sum(_exact_part(value)), F.sum(_rest_part(value)))
+
+
+def sum_totals(total: Column, window=None) -> Column:
+    """Total of totals: an aggregate, or a running sum over ``window``."""
+    parts = [F.sum(total[part]) for part in ("exact", "rest")]
+    return _total(*[p.over(window) if window is not None else p for p in parts])
+
+
+def add_totals(a: Column, b: Column) -> Column:
+    """Sum of two totals in one row; a total without any value counts as nothing."""
+    parts = []
+    for part, kind in (("exact", "decimal(37,12)"), ("rest", "double")):
+        x, y = a[part].cast(kind), b[part].cast(kind)
+        parts.append(F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y))
+    return _total(*parts)
+
+
+def negated(total: Column) -> Column:
+    return _total(-total["exact"], -total["rest"])
+
+
+def has_value(total: Column) -> Column:
+    """Whether any non-NULL measure went into the total."""
+    return total["exact"].isNotNull() | total["rest"].isNotNull()
+
+
+def _in_doubles(total: Column) -> Column:
+    exact, rest = total["exact"].cast("double"), total["rest"]
+    return F.coalesce(exact + rest, exact, rest)
+
+
+def _with_small_rest(total: Column) -> Column:
+    """Both classes as one decimal; NULL when there is no rest or it needs too many digits."""
+    return total["exact"].try_cast(DecimalType(28, 12)) + total["rest"].try_cast(DecimalType(20, 19))
+
+
+def to_double(total: Column) -> Column:
+    """The unrounded total; NULL when there is no value."""
+    return F.coalesce(_with_small_rest(total).cast("double"), _in_doubles(total))
 
-def money(value: Column) -> Column:
-    """A double measure as an exact decimal; NULL stays NULL, magnitudes end at ``MONEY_LIMIT``."""
-    limit = F.lit(MONEY_LIMIT)
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value).cast(MONEY)
 
+def round_to_double(total: Column, places: int = 2) -> Column:
+    """The total rounded half away from zero; NULL when there is no value."""
+    usual = F.when(total["rest"].isNull(), F.round(total["exact"], places).cast("double"))
+    return F.coalesce(usual, F.round(_with_small_rest(total), places).cast("double"), F.round(_in_doubles(total), places))
 
-def round_to_double(value: Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero and return it as a double."""
-    return F.round(value, places).cast("double")
+
+def _rounded_ratio(part: Column, whole: Column, estimate: Column, places: int, times: int) -> Column:
+    """``times * part / whole`` of decimals, rounded half away from zero with integer
+    arithmetic. Where they are NULL or too large, the ``estimate`` of part / whole counts."""
+    n, d = part.try_cast(_QUOTIENT), whole.try_cast(_QUOTIENT)
+    factor = times * 10**places
+    twice = F.lit(2 * factor).cast(DecimalType(len(str(2 * factor)), 0))
+    magnitude = F.call_function("div", F.abs(n) * twice + F.abs(d), F.abs(d) * F.lit(2).cast(DecimalType(1, 0)))
+    signed = F.when(estimate < 0, -magnitude).otherwise(magnitude).cast("double") / F.lit(float(10**places))
+    fits_long = F.abs(estimate) < F.lit(1e18 / factor)
+    return F.coalesce(F.when(fits_long, signed), F.round(estimate * F.lit(float(times)), places))
+
+
+def ratio(part: Column, whole: Column, places: int, times: int = 1) -> Column:
+    """``times * part / whole`` of two totals, rounded; NULL when whole is 0 or either has no value.
+
+    The division is exact up to 10^19 and 12 decimal places, and in doubles beyond.
+    """
+    n, d = (F.when(F.coalesce(t["rest"], F.lit(0.0)) == 0, t["exact"]) for t in (part, whole))
+    return _rounded_ratio(n, d, F.try_divide(_in_doubles(part), _in_doubles(whole)), places, times)
+
+
+def percent(part: Column, whole: Column, places: int = 2) -> Column:
+    """``100 * part / whole`` of two totals, rounded; NULL when whole is 0 or NULL or part is NULL."""
+    return ratio(part, whole, places, times=100)
+
+
+def exact_mean(value: Column, places: int, integral: bool = False) -> Column:
+    """Mean of the non-NULL values rounded half away from zero (aggregate)."""
+    if integral:
+        return rounded_quotient(F.sum(value.cast("long")), F.count(value), places)
+    count = _total(F.count(value).cast(_EXACT), F.lit(None).cast("double"))
+    return ratio(exact_sum(value), count, places)
 
 
 def _as_scaled_integer(value: Column, factor: int) -> Column:
@@ -38,7 +142,8 @@ def _as_scaled_integer(value: Column, factor: int) -> Column:
 
 
 def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Column:
-    """``numerator / denominator`` rounded half away from zero, as a double.
+    """``numerator / denominator`` of counts, or of decimals with up to ``MONEY_SCALE``
+    places, rounded half away from zero, as a double.
 
     NULL when either side is NULL or the denominator is 0. Both sides are
     brought to integers at the money scale and divided with ``div``, so the
@@ -55,21 +160,13 @@ def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Col
     return F.when(d != 0, signed.cast("double") / F.lit(float(10**places)))
 
 
-def percent(part: Column, whole: Column, places: int = 2) -> Column:
-    """``100 * part / whole`` rounded; NULL when whole is 0 or NULL or part is NULL."""
-    return rounded_quotient(part * F.lit(100), whole, places)
-
-
-# Per-line results use 64-bit integers in units of 10^-MONEY_SCALE: exact for any
-# measure below this bound (the double carries the decimal text exactly enough to
-# round back to it), and several times faster than wide decimal arithmetic.
-# A larger double has too few digits for exact cents and is computed as a double.
-_LONG_SAFE = 10**14
+# Results per line use 64-bit integers in units of 10^-MONEY_SCALE where both measures
+# have no more places and lie below this bound: several times faster than wide decimals.
+_FAST_LIMIT = 1e10
 
 
-def scaled_units(value: Column) -> Column:
-    """A double measure in integer units of 10^-MONEY_SCALE (exact below ``_LONG_SAFE``)."""
-    return F.round(value * F.lit(float(10**MONEY_SCALE))).cast("long")
+def _scaled_units(value: Column) -> Column:
+    return F.rint(value * F.lit(float(10**MONEY_SCALE))).cast("long")
 
 
 def _half_up_long(n: Column, d: Column) -> Column:
@@ -78,12 +175,14 @@ def _half_up_long(n: Column, d: Column) -> Column:
     return F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
 
 
-def _in_long_range(*values: Column) -> Column:
-    cond = None
-    for v in values:
-        c = F.abs(v) < F.lit(float(_LONG_SAFE) / 10**MONEY_SCALE)
-        cond = c if cond is None else cond & c
-    return cond
+def _as_decimal(value: Column, kind: DecimalType = _EXACT) -> Column:
+    """The measure as a decimal; NULL when the type cannot hold all of its digits."""
+    exact = value.try_cast(kind)
+    return F.when(exact.cast("double") == value, exact)
+
+
+def _is_ordinary(value: Column) -> Column:
+    return (F.abs(value) < F.lit(_FAST_LIMIT)) & _has_few_places(value)
 
 
 def line_margin_pct(profit: Column, sales: Column, places: int = 2) -> Column:
@@ -91,31 +190,27 @@ def line_margin_pct(profit: Column, sales: Column, places: int = 2) -> Column:
 
     0 when sales is 0 or NULL, else 100 * profit / sales (NULL when profit is).
     """
-    p, s = scaled_units(profit), scaled_units(sales)
-    fast = _half_up_long(p * F.lit(100 * 10**places), s).cast("double") / F.lit(float(10**places))
-    exact = F.when(_in_long_range(profit, sales), fast).otherwise(F.round(F.try_divide(profit, sales) * F.lit(100.0), places))
-    return F.when(sales.isNull() | (sales == 0), F.lit(0.0)).otherwise(exact)
+    fast = _half_up_long(_scaled_units(profit) * F.lit(100 * 10**places), _scaled_units(sales)).cast("double")
+    return (
+        F.when(sales.isNull() | (sales == 0), F.lit(0.0))
+        .when(_is_ordinary(profit) & _is_ordinary(sales), fast / F.lit(float(10**places)))
+        .otherwise(_rounded_ratio(_as_decimal(profit), _as_decimal(sales), F.try_divide(profit, sales), places, 100))
+    )
 
 
 def discounted(amount: Column, rate: Column, places: int = 2) -> Column:
-    """``amount * (1 - rate)`` from double measures, rounded exactly; NULL if either is NULL."""
+    """``amount * (1 - rate)`` from double measures, rounded; NULL if either is NULL.
+
+    Exact for amounts below 10^11 with up to 12 places, in doubles beyond.
+    """
     unit = 10**MONEY_SCALE
-    product = scaled_units(amount) * (F.lit(unit) - scaled_units(rate))
+    product = _scaled_units(amount) * (F.lit(unit) - _scaled_units(rate))
     fast = _half_up_long(product, F.lit(unit * unit // 10**places)).cast("double") / F.lit(float(10**places))
-    exact = round_to_double(money(amount) * (F.lit(1) - money(rate)), places)
-    large = F.round(amount * (F.lit(1.0) - rate), places)
-    return F.when(_in_long_range(amount) & (F.abs(rate) <= F.lit(1.0)), fast).when(_in_long_range(amount, rate), exact).otherwise(large)
-
-
-def exact_sum(value: Column) -> Column:
-    """Sum of a money column as a decimal; NULL when there is no value."""
-    return F.sum(money(value))
-
-
-def exact_mean(value: Column, places: int, integral: bool = False) -> Column:
-    """Mean of the non-NULL values rounded half away from zero (aggregate)."""
-    total = F.sum(value.cast("long") if integral else money(value))
-    return rounded_quotient(total, F.count(value), places)
+    kept = F.lit(1).cast(DecimalType(1, 0)) - _as_decimal(rate, DecimalType(13, 12))
+    exact = F.round(_as_decimal(amount, DecimalType(23, 12)) * kept, places).cast("double")
+    return F.when(_is_ordinary(amount) & _has_few_places(rate) & (F.abs(rate) <= F.lit(1.0)), fast).otherwise(
+        F.coalesce(exact, F.round(amount * (F.lit(1.0) - rate), places))
+    )
 
 
 def sql_rounded_quotient(numerator: str, denominator: str, places: int) -> str:

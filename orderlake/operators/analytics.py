@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import week_start
-from orderlake.functions.money import exact_mean, exact_sum, money, percent, rounded_quotient, round_to_double
+from orderlake.functions.money import (
+    add_totals, as_total, exact_mean, exact_sum, has_value, negated, percent, rounded_quotient, round_to_double, sum_totals,
+    to_double,
+)
 
 
 def _rounded_sum(column: str) -> F.Column:
@@ -41,8 +44,8 @@ def margin_table(df: DataFrame, by: list[str]) -> DataFrame:
         exact_sum(F.col("sales_amount")).alias("_s"), exact_sum(F.col("profit_amount")).alias("_p")
     ).select(
         *by,
-        F.col("_s").cast("double").alias("total_sales"),
-        F.col("_p").cast("double").alias("total_profit"),
+        to_double(F.col("_s")).alias("total_sales"),
+        to_double(F.col("_p")).alias("total_profit"),
         percent(F.col("_p"), F.col("_s")).alias("profit_margin_pct"),
     )
 
@@ -58,8 +61,8 @@ def margin_by_discount_rate(fact: DataFrame) -> DataFrame:
         exact_sum(F.col("profit_amount")).alias("_p"),
     ).select(
         "discount_rate", "lines",
-        F.col("_s").cast("double").alias("total_sales"),
-        F.col("_p").cast("double").alias("total_profit"),
+        to_double(F.col("_s")).alias("total_sales"),
+        to_double(F.col("_p")).alias("total_profit"),
         percent(F.col("_p"), F.col("_s")).alias("profit_margin_pct"),
     )
 
@@ -180,27 +183,26 @@ def customer_running_spend(fact: DataFrame) -> DataFrame:
     """
     lines = fact.select(
         "customer_key", "row_id", "order_date", "sales_amount",
-        money(F.col("sales_amount")).alias("_s"),
+        as_total(F.col("sales_amount")).alias("_s"),
     )
     in_day = (
         Window.partitionBy("customer_key", "order_date")
         .orderBy(F.col("row_id").asc_nulls_first())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    lines = lines.withColumn("_in_day", F.sum("_s").over(in_day))
-    days = lines.groupBy("customer_key", "order_date").agg(F.sum("_s").alias("_day_total"))
+    lines = lines.withColumn("_in_day", sum_totals(F.col("_s"), in_day))
+    days = lines.groupBy("customer_key", "order_date").agg(sum_totals(F.col("_s")).alias("_day_total"))
     earlier = (
         Window.partitionBy("customer_key")
         .orderBy(F.col("order_date").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    days = days.withColumn("_before", F.sum("_day_total").over(earlier)).drop("_day_total")
+    days = days.withColumn("_before", sum_totals(F.col("_day_total"), earlier)).drop("_day_total")
     same_day = [lines["customer_key"].eqNullSafe(days["customer_key"]), lines["order_date"].eqNullSafe(days["order_date"])]
     joined = lines.join(days, same_day).drop(days["customer_key"]).drop(days["order_date"])
-    running = F.when(F.col("_before").isNull(), F.col("_in_day")).when(
-        F.col("_in_day").isNull(), F.col("_before")).otherwise(F.col("_before") + F.col("_in_day"))
+    running = add_totals(F.col("_before"), F.col("_in_day"))
     return joined.select(
-        "customer_key", "row_id", "order_date", "sales_amount", running.cast("double").alias("running_sales")
+        "customer_key", "row_id", "order_date", "sales_amount", to_double(running).alias("running_sales")
     )
 
 
@@ -219,11 +221,12 @@ def year_over_year_category_sales(sales: DataFrame) -> DataFrame:
         F.col("product_category").eqNullSafe(F.col("_cat")) & (F.col("order_year") == F.col("_year")),
         "left",
     )
+    change = add_totals(F.col("_s"), negated(F.col("_prior")))
     return joined.select(
         "product_category", "order_year",
-        F.col("_s").cast("double").alias("total_sales"),
-        F.col("_prior").cast("double").alias("prior_year_sales"),
-        percent(F.col("_s") - F.col("_prior"), F.col("_prior")).alias("yoy_change_pct"),
+        to_double(F.col("_s")).alias("total_sales"),
+        to_double(F.col("_prior")).alias("prior_year_sales"),
+        F.when(has_value(F.col("_s")), percent(change, F.col("_prior"))).alias("yoy_change_pct"),
     )
 
 
@@ -234,11 +237,11 @@ def top_products_per_category(sales: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("product_category", "product_key")
         .agg(exact_sum(F.col("profit_amount")).alias("_p"))
     )
-    w = Window.partitionBy("product_category").orderBy(F.col("_p").desc_nulls_last(), F.col("product_key"))
+    w = Window.partitionBy("product_category").orderBy(to_double(F.col("_p")).desc_nulls_last(), F.col("product_key"))
     return (
         totals.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
-        .select("product_category", "rank", "product_key", F.col("_p").cast("double").alias("total_profit"))
+        .select("product_category", "rank", "product_key", to_double(F.col("_p")).alias("total_profit"))
     )
 
 

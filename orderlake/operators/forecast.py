@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import exact_sum, round_to_double
+from orderlake.functions.money import exact_sum, to_double
 
 _EPOCH_MONTH = "2000-01-01"
 
@@ -32,7 +32,7 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     monthly = (
         sales.where(F.col("order_date").isNotNull())
         .groupBy(cat, F.trunc("order_date", "month").alias("month"))
-        .agg(exact_sum(F.col("sales_amount")).cast("double").alias("y"))
+        .agg(to_double(exact_sum(F.col("sales_amount"))).alias("y"))
         .where(F.col("y").isNotNull())
         .withColumn("x", _month_index(F.col("month")))
     )
@@ -81,8 +81,8 @@ def _customer_features(lines: DataFrame, ref: DataFrame) -> DataFrame:
         F.datediff(F.first("_ref"), F.max("order_date")).cast("double").alias("recency_days"),
         F.datediff(F.first("_ref"), F.min("order_date")).cast("double").alias("tenure_days"),
         F.count_distinct("order_id").cast("double").alias("orders"),
-        F.coalesce(exact_sum(F.col("sales_amount")), F.lit(0)).cast("double").alias("spend"),
-        F.coalesce(exact_sum(F.when(last_year, F.col("sales_amount"))), F.lit(0)).cast("double").alias("recent_spend"),
+        F.coalesce(to_double(exact_sum(F.col("sales_amount"))), F.lit(0.0)).alias("spend"),
+        F.coalesce(to_double(exact_sum(F.when(last_year, F.col("sales_amount")))), F.lit(0.0)).alias("recent_spend"),
         F.count_distinct(F.when(last_year, F.col("order_id"))).cast("double").alias("recent_orders"),
     )
 
@@ -105,7 +105,7 @@ def customer_spend_forecast(fact: DataFrame, horizon_days: int = 365, model_path
     after = (
         lines.withColumn("_one", F.lit(1)).join(F.broadcast(cutoff), "_one")
         .where(F.col("order_date") > F.col("_ref"))
-        .groupBy("customer_key").agg(exact_sum(F.col("sales_amount")).cast("double").alias("label"))
+        .groupBy("customer_key").agg(to_double(exact_sum(F.col("sales_amount"))).alias("label"))
     )
     train = train_x.join(after, "customer_key", "left").fillna({"label": 0.0})
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -116,6 +116,6 @@ def customer_spend_forecast(fact: DataFrame, horizon_days: int = 365, model_path
     scored = model.transform(_customer_features(lines, as_of))
     return scored.select(
         "customer_key",
-        round_to_double(F.col("recent_spend").cast("decimal(28,4)"), 2).alias("last_year_spend"),
+        F.round("recent_spend", 2).alias("last_year_spend"),
         F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).alias("predicted_next_year_spend"),
     )

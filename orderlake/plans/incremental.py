@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import calendar_columns
-from orderlake.functions.money import exact_sum, percent, rounded_quotient, round_to_double
+from orderlake.functions.money import exact_sum, percent, rounded_quotient, round_to_double, sum_totals, to_double
 from orderlake.operators import gold, marts, silver
 from orderlake.operators.deliveries import RECORD_FIELDS, with_arrival
 from orderlake.operators.typed_lines import LineSpec, typed_order_lines
@@ -228,12 +228,12 @@ def _combine(name: str, parts: DataFrame) -> DataFrame:
     keys = {"mart_profit_parts": PROFIT_KEYS, "mart_ship_parts": SHIP_KEYS, "mart_spend_parts": SPEND_KEYS,
             "mart_spend_orders": [*SPEND_KEYS, "order_id"]}[name]
     aggs = {
-        "mart_profit_parts": [F.sum("s_sales").alias("s_sales"), F.sum("s_profit").alias("s_profit"),
+        "mart_profit_parts": [sum_totals(F.col("s_sales")).alias("s_sales"), sum_totals(F.col("s_profit")).alias("s_profit"),
                               F.sum("n_rows").alias("n_rows")],
         "mart_ship_parts": [F.sum("s_days").alias("s_days"), F.sum("c_days").alias("c_days"),
                             F.min("min_days").alias("min_days"), F.max("max_days").alias("max_days"),
                             F.sum("n_rows").alias("n_rows")],
-        "mart_spend_parts": [F.sum("s_sales").alias("s_sales"), F.sum("s_profit").alias("s_profit"),
+        "mart_spend_parts": [sum_totals(F.col("s_sales")).alias("s_sales"), sum_totals(F.col("s_profit")).alias("s_profit"),
                              F.sum("n_orders").alias("n_orders")],
         "mart_spend_orders": [],
     }[name]
@@ -357,8 +357,8 @@ def _restricted_star(lines: DataFrame, customers: DataFrame, products: DataFrame
 def present_profitability(parts: DataFrame) -> DataFrame:
     return parts.select(
         *PROFIT_KEYS,
-        F.col("s_sales").cast("double").alias("total_sales"),
-        F.col("s_profit").cast("double").alias("total_profit"),
+        to_double(F.col("s_sales")).alias("total_sales"),
+        to_double(F.col("s_profit")).alias("total_profit"),
         F.col("n_rows").cast("long").alias("total_orders"),
         percent(F.col("s_profit"), F.col("s_sales")).alias("profit_margin_pct"),
     )
