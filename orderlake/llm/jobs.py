@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import embedding_links, mixing, near_duplicates, packing, passages, pii, quality, toxicity, warc
+from orderlake.llm import clustering, embedding_links, mixing, near_duplicates, packing, passages, pii, quality, toxicity, warc
 from orderlake.session import scratch_path
 from orderlake.sources.tables import read_table
 
@@ -60,6 +60,11 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_links.link_embeddings(read_table(spark, folder, "embeddings"))
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding among 40, after five rounds."""
+    return clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that a document of smaller id holds, and what was removed."""
     return passages.remove_repeated_passages(read_table(spark, folder, DOCUMENTS))
