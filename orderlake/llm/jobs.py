@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import clustering, embedding_links, mixing, near_duplicates, packing, passages, pii, quality, toxicity, warc
+from orderlake.llm import (
+    clustering, embedding_links, mixing, near_duplicates, packing, page_text, passages, pii, quality, toxicity, warc,
+)
 from orderlake.session import scratch_path
 from orderlake.sources.tables import read_table
 
@@ -60,6 +62,12 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_links.link_embeddings(read_table(spark, folder, "embeddings"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return page_text.extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster of every embedding among 40, after five rounds."""
     return clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
