@@ -10,14 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, deliveries, gold, marts, quality
+from orderlake.operators import analytics, delays, deliveries, gold, marts, quality, repairs, restatement
+from orderlake.operators.typed_lines import typed_order_lines as type_lines
 from orderlake.orders import OrderData
 from orderlake.sources.catalog import Catalog
 
 
-def _stored(spark: SparkSession, job: str, layer: str, table: str, df: DataFrame, order: list | None = None) -> DataFrame:
-    """Write ``df`` as ``layer.table`` in a catalog of this run and return the stored table."""
-    stored = Catalog.fresh(spark, job).write(df, layer, table)
+def _stored(
+    spark: SparkSession, job: str, layer: str, table: str, df: DataFrame, order: list | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """Write ``df`` as ``layer.table`` and return the stored table.
+
+    In a given ``catalog`` it replaces the table of an earlier run; without one, each run
+    has a namespace of its own under the shared checkpoint folder.
+    """
+    stored = (catalog or Catalog.fresh(spark, job)).write(df, layer, table)
     return stored.orderBy(*order) if order else stored
 
 
@@ -42,27 +49,27 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return OrderData(spark, folder).dates.orderBy("calendar_date")
 
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """The wide gold fact, stored as gold.fact_sales."""
-    return _stored(spark, "fact-sales", "gold", "fact_sales", OrderData(spark, folder).sales)
+    return _stored(spark, "fact-sales", "gold", "fact_sales", OrderData(spark, folder).sales, catalog=catalog)
 
 
-def profitability_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+def profitability_by_subcategory(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Stored as gold.agg_profitability_by_subcategory; presented worst margin first."""
     prof = marts.profitability(OrderData(spark, folder).sales)
     return _stored(spark, "profitability", "gold", "agg_profitability_by_subcategory", prof,
-                   [F.col("profit_margin_pct").asc_nulls_first(), *marts.SUBCATEGORY])
+                   [F.col("profit_margin_pct").asc_nulls_first(), *marts.SUBCATEGORY], catalog=catalog)
 
 
 def lowest_margin_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     return marts.lowest_margin_subcategories(marts.profitability(OrderData(spark, folder).sales))
 
 
-def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_performance(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Stored as gold.agg_shipping_performance_by_region; presented by region, then mean days."""
     ship = marts.shipping_performance(OrderData(spark, folder).sales)
     return _stored(spark, "shipping", "gold", "agg_shipping_performance_by_region", ship,
-                   [F.col("region").asc_nulls_first(), F.col("average_delivery_days").asc_nulls_first()])
+                   [F.col("region").asc_nulls_first(), F.col("average_delivery_days").asc_nulls_first()], catalog=catalog)
 
 
 def shipping_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,10 +91,10 @@ def customer_spend_latest_year(spark: SparkSession, folder: str) -> DataFrame:
     return _latest_year_spend(OrderData(spark, folder))
 
 
-def top_customers_latest_year(spark: SparkSession, folder: str) -> DataFrame:
+def top_customers_latest_year(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Stored as gold.agg_top_customers_by_spend; presented by rank."""
     top = marts.top_customers(_latest_year_spend(OrderData(spark, folder)))
-    return _stored(spark, "top-customers", "gold", "agg_top_customers_by_spend", top, ["rank"])
+    return _stored(spark, "top-customers", "gold", "agg_top_customers_by_spend", top, ["rank"], catalog=catalog)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +108,11 @@ def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.filter_audit(OrderData(spark, folder).typed)
 
 
-def removed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def removed_lines(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Lines the quantity rule removes, stored as the quarantine table silver.removed_lines."""
     data = OrderData(spark, folder)
     removed = quality.removed_lines(data.raw, data.spec.raw_name_of("order_quantity"))
-    return _stored(spark, "removed-lines", "silver", "removed_lines", removed)
+    return _stored(spark, "removed-lines", "silver", "removed_lines", removed, catalog=catalog)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,11 +298,35 @@ def bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine
 
 
-def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+def month_close_restatement(spark: SparkSession, folder: str, close_days: int = 10) -> DataFrame:
+    """Each order month's lines and sales at its close, ``close_days`` days into the next month, and now."""
+    d = OrderData(spark, folder)
+    return restatement.month_close_restatement(restatement.line_versions(d.raw, d.landing, d.spec), close_days)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How delivered sales become the wide fact's revenue, year by year."""
+    d = OrderData(spark, folder)
+    current = type_lines(deliveries.current_order_lines(d.raw, d.landing), d.spec)
+    return restatement.revenue_reconciliation(d.typed, d.sales, current)
+
+
+def shipping_delay_alerts(spark: SparkSession, folder: str, baseline_weeks: int = 8, min_rise: float = 1) -> DataFrame:
+    """Weeks in which a region's deliveries by one ship mode were clearly slower than in those before."""
+    return delays.shipping_delay_alerts(OrderData(spark, folder).cleaned, baseline_weeks, min_rise)
+
+
+def repaired_order_lines(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """All lines with more of their fields read, stored as bronze.repaired_order_lines for the silver build."""
+    d = OrderData(spark, folder)
+    return _stored(spark, "repaired-lines", "bronze", "repaired_order_lines", repairs.repaired_order_lines(d.raw, d.spec), catalog=catalog)
+
+
+def customer_history_scd2(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     from orderlake.operators.history import customer_history
 
     history = customer_history(OrderData(spark, folder).cleaned)
-    return _stored(spark, "customer-history", "silver", "customer_history", history)
+    return _stored(spark, "customer-history", "silver", "customer_history", history, catalog=catalog)
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,13 +131,16 @@ def run_all_layers(
     """
     catalog = Catalog(spark, root, prefix)
     catalog.ensure_layers()
-    bronze = bronze_ingest(catalog, landing_path, manifest, spec)
-    silver_result = silver_build(catalog, bronze, spec)
-    gold_result = gold_build(catalog)
-    written = {f"bronze.{BRONZE_TABLE}": bronze}
-    written.update({f"silver.{n}": df for n, df in silver_result.tables.items()})
-    written.update({f"gold.{n}": df for n, df in gold_result.tables.items()})
-    return quality.row_counts(written).select("table_name", F.col("row_count").cast("long"))
+    silver_build(catalog, bronze_ingest(catalog, landing_path, manifest, spec), spec)
+    gold_build(catalog)
+    return table_counts(catalog)
+
+
+def table_counts(catalog: Catalog) -> DataFrame:
+    """Row counts of the twelve tables that a full run writes, by ``layer.table``."""
+    tables = {"bronze": (BRONZE_TABLE,), "silver": SILVER_TABLES, "gold": (*GOLD_DIMENSIONS.values(), "fact_sales", *GOLD_MARTS)}
+    stored = {f"{layer}.{name}": catalog.read(layer, name) for layer, names in tables.items() for name in names}
+    return quality.row_counts(stored).select("table_name", F.col("row_count").cast("long"))
 
 
 QUARANTINE_TABLE = "rejected_file_records"

@@ -1,8 +1,8 @@
 """Layered tables (bronze, silver, gold) in Spark's catalog, stored as Parquet.
 
-A write never destroys the old table before the new data is complete: the
-new contents go to a staging table first, and only then replace the target
-(drop + rename, two catalog operations). Layers other than bronze refuse a
+A table is a view of its latest version. A write stores a new version first and then
+points the view to it, in one catalog operation, so a crash at any time leaves the old
+table or the new one. The old version and its files are deleted last. Layers other than bronze refuse a
 schema change unless asked, so a changed column type cannot slip through.
 """
 
@@ -19,6 +19,10 @@ from pyspark.sql.types import StructType
 LAYERS = ("bronze", "silver", "gold")
 
 
+# Property of a table's view that names the version it shows.
+_VERSION = "orderlake.version"
+
+
 class SchemaChangeError(ValueError):
     """A write would change an existing table's columns or types."""
 
@@ -73,12 +77,19 @@ class Catalog:
         old = self.schema(layer, table)
         if old is not None and not replace_schema and _shape(old) != _shape(df.schema):
             raise SchemaChangeError(f"{target}: schema {old.simpleString()} -> {df.schema.simpleString()}")
-        staging = self.name(layer, f"{table}__staging_{uuid.uuid4().hex[:12]}")
-        df.write.format(self.table_format).mode("errorifexists").saveAsTable(staging)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        version = self.name(layer, f"{table}__{uuid.uuid4().hex[:12]}")
+        df.write.format(self.table_format).mode("errorifexists").saveAsTable(version)
+        outdated = self._version(target) if old is not None else None
+        if outdated == target:  # a plain table, made by other means, cannot become a view
+            self.spark.sql(f"DROP TABLE {target}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {target} TBLPROPERTIES ('{_VERSION}' = '{version}') AS SELECT * FROM {version}")
+        if outdated not in (None, target):
+            self.spark.sql(f"DROP TABLE IF EXISTS {outdated}")
         return self.read(layer, table)
 
+    def _version(self, target: str) -> str:
+        """Name of the table that holds the current rows of ``target``."""
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}.get(_VERSION, target)
 
     def write_all(self, tables: dict[tuple[str, str], DataFrame], replace_schema: bool = False) -> dict[str, DataFrame]:
         """Write independent tables concurrently (one Spark job per table, submitted
