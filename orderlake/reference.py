@@ -16,6 +16,7 @@ from orderlake.operators.restatement import RESTATEMENT_SQL
 from orderlake.operators.silver import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
 from orderlake.operators.typed_lines import TYPED_ORDER_LINES_SQL
 from orderlake.plans.incremental import MERGE_SQL
+from orderlake.streaming.customer_spend import STREAMING_CUSTOMER_SPEND_SQL
 from orderlake.streaming.intake import STREAMING_SQL
 
 REFERENCE_SQL: dict[str, str] = {
@@ -33,6 +34,7 @@ REFERENCE_SQL: dict[str, str] = {
     **DELIVERIES_SQL,
     **MERGE_SQL,
     **STREAMING_SQL,
+    "streaming_customer_spend": STREAMING_CUSTOMER_SPEND_SQL,
     **RESTATEMENT_SQL,
     "repaired_order_lines": REPAIRED_ORDER_LINES_SQL,
     "shipping_delay_alerts": SHIPPING_DELAY_ALERTS_SQL,

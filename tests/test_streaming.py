@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from orderlake.operators.deliveries import RECORD_FIELDS
 from orderlake.streaming import intake
+from orderlake.streaming.customer_spend import run_customer_spend
 from tests.fixtures import GOLDEN_LINES, line_spec
 
 UTC = dt.timezone.utc
@@ -114,3 +115,31 @@ def test_dedup_with_equal_and_late_arrivals(spark, scratch_dir):
         _drop(src, name, arrived, rows)
         out = intake.run_line_dedup(spark, src, run, 1)
     assert sorted(r.row_id for r in out.collect()) == sorted(r[0] for r in lines)
+
+
+def test_customer_spend_follows_restatements(spark, scratch_dir):
+    """Restated lines leave their old customer, year or the totals altogether, for any batching and restart."""
+    spec, results = line_spec(spark), []
+    day = dt.datetime(2024, 3, 1, 9, tzinfo=UTC)
+    change = lambda row, **new: tuple(new.get(c, v) for c, v in zip(RECORD_FIELDS, row))
+    lines = [tuple(r) for r in GOLDEN_LINES]
+    drops = [
+        ("f1.csv", day, [*lines, lines[0]]),
+        # Line 1 moves to another customer, 2 to another year, 3 no longer passes, 4 is sent again.
+        ("f2.csv", day + dt.timedelta(days=1), [change(lines[0], customer_id="C-5"), change(lines[1], order_date="5/1/2021"), change(lines[2], quantity="0"), lines[3]]),
+        ("f3.csv", day - dt.timedelta(days=9), [change(lines[0], sales="7", customer_id=None), change(lines[7], row_id="10", customer_id=None)]),
+    ]
+    for per_batch, restart in ((None, False), (1, False), (2, True)):
+        src = os.path.join(scratch_dir, f"src-{per_batch}")
+        os.makedirs(src)
+        run = intake.StreamRun(os.path.join(scratch_dir, f"run-{per_batch}"))
+        for drop in drops:
+            _drop(src, *drop)
+            if restart:
+                run_customer_spend(spark, src, run, spec, per_batch)
+        results.append(_rows(run_customer_spend(spark, src, run, spec, per_batch)))
+    date = dt.date
+    assert results[0] == results[1] == results[2] == sorted([
+        ("C-5", 2019, 100.0, 1, date(2019, 12, 30)), ("C-1", 2021, 50.0, 1, date(2021, 5, 1)), ("C-2", 2020, 200.0, 1, date(2020, 6, 1)),
+        ("C-3", 2020, 0.0, 2, date(2020, 7, 1)), (None, 2020, None, 1, date(2020, 7, 1)),
+    ], key=repr)
