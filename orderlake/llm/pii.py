@@ -134,6 +134,27 @@ CONTEXT_KINDS = (
 KINDS = BASE_KINDS + CONTEXT_KINDS
 
 
+#: Values whose places are counted together, and characters in a piece of text that context is read from.
+_GROUP, _PIECE = 256, 1024
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once and not for every element of the arrays that use it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _pieces(text: Column) -> Column:
+    """The text in pieces of ``_PIECE`` characters: finding a place in a long text takes a pass over it."""
+    return F.split(text, rf"(?s)(?<=\G.{{{_PIECE}}})", -1)
+
+
+def _part(pieces: Column, begin: Column, length: Column) -> Column:
+    """``length`` characters from ``begin`` on, counted from 0, of a text in pieces."""
+    first = F.floor(begin / _PIECE).cast("int")
+    near = F.array_join(F.slice(pieces, first + 1, F.floor(length / _PIECE).cast("int") + 2), "")
+    return F.substring(near, begin - first * _PIECE + 1, length)
+
+
 def _confirmed(kind: Kind, text: Column, found: Column) -> Column:
     """Spans of the found values that pass the kind's check, with their scores.
 
@@ -141,33 +162,40 @@ def _confirmed(kind: Kind, text: Column, found: Column) -> Column:
     its place, counted in code points.
     """
     gaps = F.split(text, kind.pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
+    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
+    numbers = F.sequence(F.lit(0), F.floor(F.size(found) / _GROUP).cast("int"))
+    groups = _once(pairs, lambda all_pairs: F.transform(numbers, lambda i: F.slice(all_pairs, i * _GROUP + 1, _GROUP)))
+    spans_type = "array<struct<start:int,end:int,value:string>>"
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value")))
+
+    # Places are counted within groups of values first: growing one long list would copy it for every value.
+    in_group = lambda group: F.aggregate(
+        group, F.struct(F.lit(0).alias("at"), F.array().cast(spans_type).alias("spans")),
         lambda acc, x: F.struct(
             (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), acc["spans"]).otherwise(
-                F.concat(acc["spans"], F.array(F.struct(
-                    (acc["at"] + F.length(x["gap"])).alias("start"),
-                    (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-                    x["value"].alias("value"),
-                )))
-            ).alias("spans"),
+            F.when(x["value"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
+                (acc["at"] + F.length(x["gap"])).alias("start"),
+                (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"), x["value"].alias("value"),
+            )))).alias("spans"),
         ),
-        lambda acc: acc["spans"],
     )
-
-    def scored(span: Column) -> Column:
+    placed = F.flatten(F.aggregate(
+        F.transform(groups, in_group), F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans_type}>").alias("spans")),
+        lambda acc, g: F.struct(
+            (acc["at"] + g["at"]).alias("at"), F.concat(acc["spans"], F.array(moved(g["spans"], acc["at"]))).alias("spans")),
+        lambda acc: acc["spans"],
+    ))
+    def scored(pieces: Column, span: Column) -> Column:
         begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat_ws(
-            " ", F.substring(text, begin + 1, span["start"] - begin), F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-        )
+        around = F.concat_ws(" ", _part(pieces, begin, span["start"] - begin), _part(pieces, span["end"], F.lit(CONTEXT_CHARS)))
         near = around.rlike(rf"(?i)\b(?:{kind.context})")
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0)))
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
-    return F.transform(F.filter(placed, lambda s: kind.confirm(s["value"])), scored)
+    kept = F.filter(placed, lambda s: kind.confirm(s["value"]))
+    return _once(_pieces(text), lambda pieces: F.transform(kept, lambda span: scored(pieces, span)))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "pii_spans") -> DataFrame:
@@ -203,26 +231,31 @@ def mask_spans(text: Column, spans: Column) -> Column:
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(acc: Column, s: Column) -> Column:
-        kept = F.array(
-            F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        )
+    def add(pieces: Column, acc: Column, s: Column) -> Column:
+        kept = F.array(_part(pieces, acc["at"], s["start"] - acc["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
         return F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
             F.when(s["start"] >= acc["at"], F.concat(acc["parts"], kept)).otherwise(acc["parts"]).alias("parts"),
         )
 
-    masked = F.aggregate(
-        ordered, start, add,
+    def add_group(pieces: Column, acc: Column, group: Column) -> Column:
+        added = F.aggregate(group, F.struct(acc["at"].alias("at"), F.array().cast("array<string>").alias("parts")), lambda a, s: add(pieces, a, s))
+        return _once(added, lambda g: F.struct(g["at"].alias("at"), F.concat(acc["parts"], F.array(F.array_join(g["parts"], ""))).alias("parts")))
+
+    numbers = F.sequence(F.lit(0), F.floor(F.size(spans) / _GROUP).cast("int"))
+    groups = _once(ordered, lambda all_spans: F.transform(numbers, lambda i: F.slice(all_spans, i * _GROUP + 1, _GROUP)))
+    masked = _once(_pieces(text), lambda pieces: F.aggregate(
+        groups, start, lambda acc, group: add_group(pieces, acc, group),
         lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))),
-    )
+    ))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows and columns with personal data in ``text_col`` masked; a NULL text stays NULL."""
-    found = find_personal_data(docs, text_col, "_pii_spans")
-    return found.withColumn(text_col, mask_spans(F.col(text_col), F.col("_pii_spans"))).select(*docs.columns)
+    spans = max(docs.columns, key=len) + "_spans"  # a name that no column has
+    found = find_personal_data(docs, text_col, spans)
+    return found.withColumn(text_col, mask_spans(F.col(text_col), F.col(spans))).select(*docs.columns)
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:
