@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,18 +25,32 @@ from orderlake.session import materialize, ship_package
 #: Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for a slower library, which takes white space of any length.
+MODEL_FILE = "byte_bpe_50k.json"
+LONG_SPACE = re.compile(r"\s{100000}")
 #: How this vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_SLICES = 64
 PIECE_COLUMNS = "piece int, start long, length long, token_ids binary"
 
 
-def _encoder(ranks_text: bytes):
-    """Tokenizer of a rank file; special tokens' names in a text are ordinary text."""
+def _encoder(ranks_text: bytes, model_text: str) -> Callable[[str], list[int]]:
+    """Token ids of a text; special tokens' names in it are ordinary text."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_text.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < 100_000 or not LONG_SPACE.search(text):
+            return fast.encode_ordinary(text)
+        from tokenizers import Tokenizer
+
+        thorough = Tokenizer.from_str(model_text)
+        thorough.encode_special_tokens = True
+        return thorough.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def cut_into_pieces(
@@ -48,19 +63,20 @@ def cut_into_pieces(
     document, so a NULL or empty text is one piece of one token. A long document is cut
     from its end into full pieces, the first piece taking what is left over. Repeated
     rows give repeated pieces. ``tokenizer_dir`` (default: ``TOKENIZER_DIR``) is read on
-    the driver only; the rank file, under 1 MB, travels with the tasks.
+    the driver only; the vocabulary, a few MB, travels with the tasks.
     """
     ship_package()
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
-        ranks_text = f.read()
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as ranks, open(os.path.join(folder, MODEL_FILE), encoding="utf-8") as model:
+        ranks_text, model_text = ranks.read(), model.read()
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(ranks_text)
+        encode = _encoder(ranks_text, model_text)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.array(encoder.encode_ordinary(text), ID_TYPE).tobytes() + end
+                ids = np.array(encode(text), ID_TYPE).tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))] if n > capacity else [(doc, 0, 0, n, ids)]
