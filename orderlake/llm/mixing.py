@@ -134,6 +134,8 @@ def mix_sources(
 
 def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Every row of ``docs`` as often as the mix reads its document; options as for ``mix_sources``."""
-    readings = mix_sources(docs, id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).cast("int").alias("_times"))
-    joined = docs.join(readings.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("_id")))
-    return joined.withColumn("_reading", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    readings = mix_sources(docs, id_col, **options).groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).cast("int").alias("times"))
+    # The document travels as one column, so its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_key"))
+    joined = rows.join(readings.hint("shuffle_hash"), F.col("doc_key").eqNullSafe(F.col("id")))
+    return joined.withColumn("reading", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")

@@ -76,7 +76,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host_col: str = "source",
     """Add ``quality_score`` (0 to 1) and ``quality_keep`` to all rows and columns of ``docs``.
 
     NULL text counts as empty; a NULL host or path is a site of its own; repeated rows are
-    judged alike. Columns of the two new names are replaced. If no classifier can be
+    judged alike. Columns of the two new names are replaced, others may have any name. If no classifier can be
     learned, every document scores 1. Scores are computed twice, once for the sites' totals
     and once for the result, so that texts need not be shuffled or stored.
     """
@@ -94,11 +94,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host_col: str = "source",
 
     seen = evidence(F.coalesce("text", F.lit("")))
     sites = site_priors(docs.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), seen.alias("evidence")))
-    sites = sites.select(F.col("host").alias("_host"), F.col("path").alias("_path"), "path_rate")
     within = lambda p: F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), p))
     odds = lambda p: F.log(within(p) / (1 - within(p)))
-    joined = docs.select(*columns, seen.alias("_evidence")).join(
-        sites, F.col(host_col).eqNullSafe(F.col("_host")) & F.col(path_col).eqNullSafe(F.col("_path"))
-    )
-    score = 1 / (1 + F.exp(-(odds(F.col("_evidence")) + odds(F.col("path_rate")) - odds(F.lit(base)))))
-    return joined.withColumn("quality_score", score).select(*columns, "quality_score", (F.col("quality_score") >= KEEP_SCORE).alias("quality_keep"))
+    # The document travels as one column, so its columns may have any names.
+    judged = docs.select(F.struct(*columns).alias("doc"), F.col(host_col).alias("h"), F.col(path_col).alias("p"), seen.alias("evidence"))
+    joined = judged.join(sites, F.col("h").eqNullSafe(F.col("host")) & F.col("p").eqNullSafe(F.col("path")))
+    score = 1 / (1 + F.exp(-(odds(F.col("evidence")) + odds(F.col("path_rate")) - odds(F.lit(base)))))
+    return joined.withColumn("score", score).select(
+        "doc.*", F.col("score").alias("quality_score"), (F.col("score") >= KEEP_SCORE).alias("quality_keep"))
