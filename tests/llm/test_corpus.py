@@ -90,7 +90,7 @@ def test_archives_read_back(spark):
     pages = [(1, "http://a", long), (2, "http://b c\r\n", long), (3, None, "x"), (4, "u", "x"), (5, "u", None), (6, "u", marks), (7, "u", long), (None, "u", "no id")]
     df = spark.createDataFrame([(*p, "z") for p in pages], "page_id long, url string, html string, digest string")
     path = scratch_path(spark, "archives")
-    warc.write_archives(df, path, chunk_bytes=4096)
+    warc.write_archives(df, path, chunk_chars=4096)
     rows = {r.id: r for r in warc.read_archives(spark, path).collect()}
     for i, _, html in pages:
         payload = (html or "").encode()
@@ -99,6 +99,15 @@ def test_archives_read_back(spark):
     assert {i for i, r in rows.items() if r.record_type == "revisit"} == {"1", "2"}
     assert rows["1"].refers_to == "7" and rows["7"].segments > 1 and rows["3"].refers_to is None
 
+    records = [r.value for r in spark.read.option("lineSep", warc.RECORD_START).text(path).collect() if r.value]
+    heads = [dict(line.split(": ", 1) for line in r.split("\r\n\r\n")[0].split("\r\n")[1:]) for r in records]
+    assert all({"WARC-Record-ID", "WARC-Date", "Content-Length"} <= h.keys() for h in heads)
+    assert len({h["WARC-Record-ID"] for h in heads}) == len(heads) > len(pages)
+    for record, head in zip(records, heads):
+        assert record.startswith("continuation") == ("WARC-Segment-Origin-ID" in head) == (int(head.get("WARC-Segment-Number", 1)) > 1)
+    warc.write_archives(df.limit(0), f"{path}-empty")
+    assert warc.read_archives(spark, f"{path}-empty").collect() == []
+
 
 def test_mix_meets_weights(spark):
     sizes = {"big": 600, "mid": 200, None: 60}
