@@ -1,10 +1,12 @@
-"""Remove passages that an earlier document already holds.
+"""Remove lines, paragraphs and longer passages that an earlier document already holds.
 
-A passage is a run of at least ``MIN_WORDS`` words. Texts are cut at line ends, punctuation
-and capitalised words, and every run of exactly that many words that starts or ends at
-a cut is hashed, without case and punctuation. The digests are grouped over all documents, and
-the occurrence in the document of smallest id is kept. So words go only where they stood
-together in an earlier document, however common each of them is.
+Every whole line and every paragraph (lines up to a blank one) of at least ``UNIT_WORDS`` words
+is hashed, without case and punctuation. The digests are grouped over all documents, and
+the occurrence in the document of smallest id is kept. Shorter lines stay, unless their paragraph goes.
+
+A passage copied into the middle of a line is no unit of its own. So lines are also cut at punctuation
+and capitalised words, and every run of ``MIN_WORDS`` words that starts or ends at a cut is
+hashed alike. Words go only where they stood together before, however common each of them is.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 from orderlake.session import materialize, ship_package
 
-#: Words that must stand together in an earlier document to count as a passage: single common lines stay.
+#: Words of the shortest line or paragraph that is removed when repeated: headings and stock phrases stay.
+UNIT_WORDS = 20
+#: Words that must stand together in an earlier document where no whole line is repeated.
 MIN_WORDS = 30
 PUNCTUATION = ".,;:!?"
 SPAN = "struct<start:int,end:int>"
@@ -39,19 +43,20 @@ class Words(dict):
         return value
 
 
-def runs(text: str, known: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """First word and 64-bit digest of every run of ``min_words`` words that starts or ends at a cut.
+def units(text: str, known: Words, min_words: int = MIN_WORDS, unit_words: int = UNIT_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end (exclusive) and 64-bit digest of every line, paragraph and run of ``min_words`` words at a cut.
 
-    Units longer than a run are also cut every ``min_words`` words, so runs cover a copied unit whole.
+    Stretches without a cut are also cut every ``min_words`` words, so runs cover a copied stretch whole.
     """
     words: list[str] = []
-    lines = [0]
+    lines, paragraphs = [0], [0]
     for line in text.split("\n"):
-        words += line.split()
-        lines.append(len(words))
+        own = line.split()
+        words += own
+        (lines if own else paragraphs).append(len(words))
     n = len(words)
-    if n < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+    if n < min(min_words, unit_words):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     values = np.fromiter(map(known.__getitem__, words), np.uint64, n)
     cut = np.zeros(n + 1, bool)
     cut[lines] = True
@@ -59,32 +64,40 @@ def runs(text: str, known: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarra
     cut[1:] |= values & np.uint64(ENDS_UNIT) > 0
     place = np.arange(n + 1)
     since = place - np.maximum.accumulate(np.where(cut, place, 0))
-    first = np.flatnonzero((since % min_words == 0)[: n - min_words + 1] | cut[min_words:])
+    runs = np.flatnonzero((since % min_words == 0)[: max(n - min_words + 1, 0)] | cut[min_words:])
+    # A paragraph of one line is that line.
+    whole = np.array(sorted({*zip(lines, lines[1:]), *zip(paragraphs, [*paragraphs[1:], n])}), np.int64)
+    whole = whole[whole[:, 1] - whole[:, 0] >= unit_words]
+    first, end = np.concatenate([whole[:, 0], runs]), np.concatenate([whole[:, 1], runs + min_words])
     powers, inverses = (np.cumprod(np.full(n, b, np.uint64)) for b in (BASE, pow(BASE, -1, 2**64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values >> np.uint64(2)) * powers)])
-    return first, ((sums[first + min_words] - sums[first]) * inverses[first]).view(np.int64)
+    return first, end, ((sums[end] - sums[first]) * inverses[first]).view(np.int64)
 
 
-def repeated_spans(text: str, repeated: np.ndarray, known: Words, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Spans of the runs seen before, in other documents or earlier in this text."""
-    first, digests = runs(text, known, min_words)
+def repeated_spans(text: str, repeated: np.ndarray, known: Words, min_words: int = MIN_WORDS, unit_words: int = UNIT_WORDS) -> list[tuple[int, int]]:
+    """Spans of the units seen before, in other documents or earlier in this text."""
+    first, end, digests = units(text, known, min_words, unit_words)
     if not len(first):
         return []
+    order = np.argsort(first, kind="stable")
+    first, end, digests = first[order], end[order], digests[order]
     _, earliest, which = np.unique(digests, return_index=True, return_inverse=True)
-    again = first[np.isin(digests, repeated) | (first - first[earliest][which] >= min_words)]
-    if not len(again):
+    again = np.isin(digests, repeated) | (first >= end[earliest][which])
+    if not again.any():
         return []
     borders = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)]
     borders[0] = 0
     change = np.zeros(len(borders) + 1, np.int64)
-    change[again + 1] += 1
-    change[again + min_words + 1] -= 1
+    np.add.at(change, first[again] + 1, 1)
+    np.add.at(change, end[again] + 1, -1)
     edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
     return [(borders[a], borders[b]) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Every row of (``id_col``, ``text_col``) with repeated passages removed and listed in ``removed``.
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, unit_words: int = UNIT_WORDS,
+) -> DataFrame:
+    """Every row of (``id_col``, ``text_col``) with repeated lines, paragraphs and passages removed and listed in ``removed``.
 
     ``removed`` holds start and end (exclusive) in code points of the given text. Ids rank documents: the
     smallest keeps a passage. Rows that share an id are one document and don't lose text to each
@@ -96,7 +109,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = Words()
-            found = [np.unique(runs(t.as_py(), known, min_words)[1]) for t in batch.column("text")]
+            found = [np.unique(units(t.as_py(), known, min_words, unit_words)[2]) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -110,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def spans(texts: pd.Series, repeated: pd.Series) -> pd.Series:
         none, known = np.empty(0, np.int64), Words()
         return pd.Series([
-            [{"start": a, "end": b} for a, b in repeated_spans(t or "", none if r is None else np.asarray(r), known, min_words)] for t, r in zip(texts, repeated)
+            [{"start": a, "end": b} for a, b in repeated_spans(t or "", none if r is None else np.asarray(r), known, min_words, unit_words)] for t, r in zip(texts, repeated)
         ], dtype=object)
 
     found = rows.join(marks.hint("shuffle_hash"), "id", "left").withColumn("removed", spans("text", "digests"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -91,6 +92,38 @@ def test_repeated_passage_is_kept_once_with_offsets(spark):
         assert text is None or rows[i].text == rest + text[at:]
 
 
+def test_notices_and_short_documents_are_kept_once(spark):
+    """An invented notice on a line of its own, and short documents of one or more lines."""
+    notice, short = " ".join(prose(3, 24)), " ".join(prose(5, 25))
+    texts = {k: f"{' '.join(prose(10 + k, 9))}\n{notice}\n{' '.join(prose(90 + k, 9))}" for k in range(50)}
+    verse = "\n".join(" ".join(prose(30 + k, 8)) for k in range(3))
+    texts |= {60: short, 61: short.upper(), 62: verse, 63: f"own words\n\n{verse}\n\nmore words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs).collect()}
+    assert rows == texts | {k: texts[k].replace(f"{notice}\n", "") for k in range(1, 50)} | {61: "", 63: "own words\n\nmore words"}
+
+
+def test_repeated_lines_match_brute_force(spark):
+    """Lines from a small pool: what is removed stood together before, and no whole line is left twice."""
+    rng = random.Random(4)
+    pool = [" ".join(prose(k, rng.choice([3, 12, 19, 20, 21, 28, 45, 90]))) for k in range(60)]
+    texts = {k: "\n".join(rng.choice([*pool, "", " ".join(prose(1000 + k * 9 + j, 25))]) for j in range(rng.randint(0, 9))) for k in range(80)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    stood, lines = set(), set()
+    for i, text in texts.items():
+        words = [(m.start(), m.group()) for m in re.finditer(r"\S+", text)]
+        twenties = [(words[k][0], words[k + 19][0], tuple(w for _, w in words[k : k + 20])) for k in range(len(words) - 19)]
+        gone = [any(s.start <= at < s.end for s in rows[i].removed) for at, _ in words]
+        before = stood | {t for k, (_, _, t) in enumerate(twenties) if t in {u for _, _, u in twenties[: max(k - 19, 0)]}}
+        again = {at for first, last, t in twenties if t in before for at, _ in words if first <= at <= last}
+        assert all(at in again for (at, _), g in zip(words, gone) if g), i
+        stood |= {t for _, _, t in twenties}
+        whole = [line for line in rows[i].text.split("\n") if len(line.split()) >= 20]
+        assert len(set(whole)) == len(whole) and not lines & set(whole), i
+        lines |= {line for line in text.split("\n") if line}
+
+
 def test_new_text_of_known_words_stays(spark):
     """An invented list whose every name an earlier document holds, but never in this order."""
     names = [w.title() for w in prose(7, 60)]
