@@ -6,6 +6,9 @@ smaller ones then fill the tightest gap that takes them. Only the number of piec
 of each length matters for that, so the plan is made from a histogram of at most
 ``capacity`` lengths, whatever the size of the corpus, and each piece finds its
 place by its rank among the pieces of its length.
+
+The plan opens sequences from long pieces to short ones. Their numbers are then spread, so
+that reading sequences by number keeps the mix of lengths, and of sources, that the corpus has.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ LONG_SPACE = re.compile(r"\s{100000}")
 #: How this vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_SLICES = 64
+#: Sequence n gets the number n * SPREAD modulo 2**62. SPREAD is odd, so no two share one, and close to the
+#: golden section of 2**62, so that neighbours in the plan lie far apart and every stretch holds its share of each.
+SPREAD = 0x9E3779B97F4A7C15 >> 2
 PIECE_COLUMNS = "piece int, start long, length long, token_ids binary"
 
 
@@ -144,12 +150,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
+def spread_numbers(sequences: np.ndarray) -> np.ndarray:
+    """Distinct numbers from 0 to 2**62 for sequences in the order of the plan."""
+    return (sequences.astype(np.uint64) * np.uint64(SPREAD) & np.uint64(2**62 - 1)).astype(np.int64)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` is 1 to ``capacity``.
 
     All given columns travel along, so leave out what the result need not carry. The
     pieces are stored once in the shared folder, because their counts and their ranks
-    must come from the same rows.
+    must come from the same rows. Sequence ids have gaps; sorted by them, any stretch of
+    sequences has nearly the lengths and sources of the whole.
     """
     ship_package()
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
@@ -170,7 +182,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             rank = before[length, batch["_slice"].to_numpy()] + batch["_rank"].to_numpy(np.int64) - 1
             _, first_rank, per, first, offset = plan[np.searchsorted(starts, length * shift + rank, "right") - 1].T
             nth = rank - first_rank
-            yield batch[columns].assign(sequence_id=first + nth // per, offset=offset + nth % per * length)
+            yield batch[columns].assign(sequence_id=spread_numbers(first + nth // per), offset=offset + nth % per * length)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema)
     return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")

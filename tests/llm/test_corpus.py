@@ -68,6 +68,18 @@ def test_packed_documents_read_back(spark):
     assert packing.pack_pieces(packing.cut_into_pieces(docs.limit(0))).count() == 0
 
 
+def test_every_stretch_of_sequences_keeps_the_mix(spark):
+    """Three sources of documents of very different length, read in the order of the sequences."""
+    rng, lengths = random.Random(3), {"short": (5, 60), "middle": (200, 500), "long": (700, 1024)}
+    rows = [(k, 0, rng.randint(*lengths[s]), s) for k, s in enumerate(rng.choice(["short"] * 12 + ["middle"] * 2 + ["long"]) for _ in range(12_000))]
+    packed = packing.pack_pieces(spark.createDataFrame(rows, "doc_id long, piece int, length long, source string")).toPandas()
+    whole = packed.groupby("source")["length"].sum() / packed["length"].sum()
+    stretch = packed["sequence_id"].rank(method="dense").astype(int) // 100
+    tokens = packed.groupby([stretch, "source"])["length"].sum().unstack(fill_value=0)
+    shares = tokens[tokens.sum(axis=1) > 90 * 1024].pipe(lambda t: t.div(t.sum(axis=1), axis=0))
+    assert len(shares) > 10 and (shares - whole).abs().max().max() < 0.1
+
+
 def test_pipeline_returns_training_data(spark, data_root):
     """The token ids of the last stage give the texts that went into it."""
     from tokenizers import Tokenizer
