@@ -1,6 +1,6 @@
 """Fingerprint documents as Merkle trees, with Spark SQL functions only.
 
-Leaves are sentences, long ones cut into pieces, their parents are paragraphs (lines),
+Leaves are short runs of words that end where the text itself says so, their parents are paragraphs (lines),
 groups of paragraphs form sections, and the root covers the whole text. Equal roots mean equal texts;
 differing branches lead to the edited paragraphs.
 """
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 #: The separators stay with the unit before them, so the tree covers every character.
 PARAGRAPH_BREAK = r"(?<=\n)"
-#: A leaf ends with its sentence, or after 64 characters. So an edit far into a long sentence leaves its start alone.
-LEAF = r"(?s).{1,62}?[.!?;|] |.{1,64}"
+#: A leaf of 12 characters or more ends after the next sentence end or word whose last character is one of a few, or
+#: after 64 characters. The text decides, not the distance from its start, so an edit changes only the leaves around it.
+LEAF = r"(?s).{12,62}?[.!?;|a-f0-3] |.{1,64}"
 PARAGRAPHS_PER_SECTION = 8
 LEAF_DIGITS = 8
 

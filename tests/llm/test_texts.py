@@ -74,6 +74,14 @@ def test_fingerprints_tell_equal_and_edited_texts(spark):
     assert rows[3].near == 0.0 and rows[4].near == 1.0 and rows[5].near < 1.0
 
 
+def test_fingerprints_find_likeness_after_an_insertion(spark):
+    """One character before a line of 600 words without sentence ends changes few leaves."""
+    line = " ".join(prose(3, 600))
+    df = spark.createDataFrame([(line, "x" + line), (line, line[:900] + line[907:])], "a string, b string")
+    near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    assert all(0.9 < r.near < 1 for r in df.select(near.alias("near")).collect())
+
+
 def test_repeated_passage_is_kept_once_with_offsets(spark):
     passage = "The " + " ".join(prose(3, 30)) + ". And " + " ".join(prose(4, 30)) + "."
     own = [" ".join(prose(10 + k, 25)) for k in range(4)]
