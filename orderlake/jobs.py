@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, delays, deliveries, gold, marts, quality, repairs, restatement
+from orderlake.operators import analytics, delays, deliveries, gold, marts, quality, repairs, restatement, returns
 from orderlake.operators.typed_lines import typed_order_lines as type_lines
 from orderlake.orders import OrderData
 from orderlake.sources.catalog import Catalog
@@ -316,6 +316,12 @@ def shipping_delay_alerts(spark: SparkSession, folder: str, baseline_weeks: int
     return delays.shipping_delay_alerts(OrderData(spark, folder).cleaned, baseline_weeks, min_rise)
 
 
+def returns_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Which earlier purchase each returned unit takes back, over current lines."""
+    d = OrderData(spark, folder)
+    return returns.returns_matching(type_lines(deliveries.current_order_lines(d.raw, d.landing), d.spec))
+
+
 def repaired_order_lines(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """All lines with more of their fields read, stored as bronze.repaired_order_lines for the silver build."""
     d = OrderData(spark, folder)
