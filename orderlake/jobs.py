@@ -428,6 +428,15 @@ def gold_build(spark: SparkSession, folder: str, catalog: Catalog | None = None)
     return build_gold(catalog).tables["fact_sales"]
 
 
+def trusted_gold_release(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Publish a checked gold layer of the current lines, each counted once; return its fact_sales."""
+    from orderlake.plans.release import release_gold
+
+    d = OrderData(spark, folder)
+    current = deliveries.current_order_lines(d.raw, d.landing)
+    return release_gold(catalog or Catalog.fresh(spark, "gold-release"), current, d.spec)["fact_sales"]
+
+
 # Incremental merges: files are replayed in arrival order, one batch per arrival year.
 
 

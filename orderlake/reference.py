@@ -16,6 +16,7 @@ from orderlake.operators.restatement import RESTATEMENT_SQL
 from orderlake.operators.silver import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
 from orderlake.operators.typed_lines import TYPED_ORDER_LINES_SQL
 from orderlake.plans.incremental import MERGE_SQL
+from orderlake.plans.release import TRUSTED_GOLD_RELEASE_SQL
 from orderlake.streaming.customer_spend import STREAMING_CUSTOMER_SPEND_SQL
 from orderlake.streaming.intake import STREAMING_SQL
 
@@ -28,6 +29,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_sales": FACT_SALES_SQL,
     "silver_build": FACT_ORDERS_SQL,
     "gold_build": FACT_SALES_SQL,
+    "trusted_gold_release": TRUSTED_GOLD_RELEASE_SQL,
     **MART_SQL,
     **QUALITY_SQL,
     **ANALYTICS_SQL,
