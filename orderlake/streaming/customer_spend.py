@@ -1,32 +1,32 @@
 """Each customer's yearly spend, kept current while order files stream in.
 
 A later file can restate a line: its older version then has to leave the totals again,
-perhaps from another customer or year. Spark's state store therefore remembers each row
-id's current version. A micro-batch turns the lines it changes into additions and
-withdrawals, stores them as parts of the totals, and writes the totals of the customers
-and years they touch anew. Parts and totals lie in one folder per micro-batch, which a
+perhaps from another customer or year. Each micro-batch therefore stores the lines whose
+current version it changes, with the version they replace. From these it derives additions
+and withdrawals, stores them as parts of the totals, and writes the totals of the customers
+and years they touch anew. Lines, parts and totals lie in one folder per micro-batch, which a
 replay after a crash writes again, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from orderlake.functions.money import exact_sum, round_to_double, sum_totals
 from orderlake.operators.deliveries import RECORD_FIELDS
-from orderlake.operators.silver import quantity_kept
+from orderlake.operators.silver import keep_positive
 from orderlake.operators.typed_lines import LineSpec, typed_order_lines
-from orderlake.session import ship_package
-from orderlake.streaming.intake import StreamRun, latest_rows, line_stream
+from orderlake.session import path_exists
+from orderlake.streaming.intake import STREAM_SCHEMA, StreamRun, latest_rows, line_stream
 
 GROUP = ["customer_id_raw", "order_year"]
-_LINE = "customer_id_raw string, order_id string, order_date date, sales_amount double, kept boolean"
+# Versions of a line compare by arrival, then file, then fields, NULL lowest.
+_VERSION = StructType([STREAM_SCHEMA[c] for c in ("arrived_at", "source_file", *RECORD_FIELDS[1:])])
+_CHANGES = StructType([
+    StructField("row_id", StringType()), StructField("version", _VERSION), StructField("replaced", _VERSION), StructField("_batch", LongType()),
+])
 _PART = (
     "customer_id_raw string, order_id string, order_date date, lines long, priced long, "
     "sales struct<exact: decimal(38,12), rest: double>, _batch long, order_year int"
@@ -37,38 +37,21 @@ TOTALS = StructType([
 ])
 
 
-def _precedence() -> Column:
-    """Text that sorts versions of a line as their arrival, file and fields do, NULL lowest."""
-    arrival = F.lpad(F.unix_micros("arrived_at").cast("string"), 20, "0")
-    fields = [arrival, F.col("source_file"), *[F.col(c) for c in RECORD_FIELDS[1:]]]
-    return F.concat(*[F.coalesce(F.concat(F.lit("\x01"), f, F.lit("\x00")), F.lit("\x00")) for f in fields])
-
-
-def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Withdraw a line's outdated version and add its new one, if the batch brings one."""
-    old = state.get if state.exists else None
-    new = old
-    for rows in batches:
-        for row in rows.itertuples(index=False):
-            if new is None or row.version > new[0]:
-                new = (row.version, *(None if pd.isna(v) else v for v in row[2:]))
-    if new is not old:
-        state.update(new)
-        changes = [(sign, *line[1:-1]) for sign, line in ((-1, old), (1, new)) if line and line[-1]]
-        yield pd.DataFrame(changes, columns=["sign", "customer_id_raw", "order_id", "order_date", "sales_amount"])
-
-
-def line_changes(lines: DataFrame, spec: LineSpec) -> DataFrame:
-    """Streaming (sign, customer_id_raw, order_id, order_date, sales_amount) of valid lines added or withdrawn."""
-    ship_package()
-    versions = typed_order_lines(lines.where("row_id IS NOT NULL").withColumn("version", _precedence()), spec, keep=("version",))
-    return versions.select(
-        "row_id", "version", "customer_id_raw", "order_id", "order_date", "sales_amount",
-        quantity_kept(F.col("order_quantity")).alias("kept"),
-    ).groupBy("row_id").applyInPandasWithState(
-        _replace_versions, "sign int, customer_id_raw string, order_id string, order_date date, sales_amount double",
-        f"version string, {_LINE}", "update", GroupStateTimeout.NoTimeout,
-    )
+def changed_lines(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Row ids to which ``lines`` bring a newer ``version`` than any in ``stored``, and the one it replaces."""
+    version = F.struct(*_VERSION.fieldNames())
+    versions = lines.where("row_id IS NOT NULL").select("row_id", version.alias("new"), F.lit(None).cast(_VERSION).alias("old"))
+    if stored is not None:
+        versions = versions.unionByName(stored.select("row_id", F.lit(None).cast(_VERSION).alias("new"), F.col("version").alias("old")))
+    latest = versions.groupBy("row_id").agg(F.max("new").alias("version"), F.max("old").alias("replaced"))
+    return latest.where("version IS NOT NULL AND (replaced IS NULL OR version > replaced)")
+
+
+def signed_lines(changes: DataFrame, spec: LineSpec) -> DataFrame:
+    """Typed valid lines that the changes add to the totals (``sign`` 1) or withdraw from them (-1)."""
+    both = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(c).alias("line")) for sign, c in ((1, "version"), (-1, "replaced"))])
+    lines = changes.select("row_id", F.explode(both).alias("_c")).where("_c.line IS NOT NULL").select("row_id", "_c.sign", "_c.line.*")
+    return keep_positive(typed_order_lines(lines, spec, keep=("sign",)))
 
 
 def _totals(parts: DataFrame) -> DataFrame:
@@ -83,10 +66,13 @@ def _totals(parts: DataFrame) -> DataFrame:
     )
 
 
-def _update_totals(parts_path: str, totals_path: str):
-    def update(changes: DataFrame, batch_id: int) -> None:
-        spark, sign = changes.sparkSession, F.col("sign")
-        changes.groupBy("customer_id_raw", "order_id", "order_date", F.year("order_date").alias("order_year")).agg(
+def _update_totals(lines_path: str, parts_path: str, totals_path: str, spec: LineSpec):
+    def update(lines: DataFrame, batch_id: int) -> None:
+        spark, sign = lines.sparkSession, F.col("sign")
+        changes = spark.read.schema(_CHANGES)
+        stored = changes.parquet(lines_path).where(F.col("_batch") < batch_id) if path_exists(spark, lines_path) else None
+        changed_lines(lines, stored).write.mode("overwrite").parquet(f"{lines_path}/_batch={batch_id}")
+        signed_lines(changes.parquet(f"{lines_path}/_batch={batch_id}"), spec).groupBy("customer_id_raw", "order_id", "order_date", F.year("order_date").alias("order_year")).agg(
             F.sum(sign.cast("long")).alias("lines"), F.sum(F.when(F.col("sales_amount").isNotNull(), sign).cast("long")).alias("priced"),
             exact_sum(sign * F.col("sales_amount")).alias("sales"),
         ).write.mode("overwrite").partitionBy("order_year").parquet(f"{parts_path}/_batch={batch_id}")
@@ -110,12 +96,11 @@ def run_customer_spend(
     ``spend`` (NULL when no line has a sales amount), ``distinct_orders`` and
     ``last_order_date``. The result is the same for any batching, order of drops and restarts.
     """
-    parts, totals = run.output("customer_spend_parts"), run.output("customer_spend")
+    lines, parts, totals = (run.output(f"customer_spend{part}") for part in ("_lines", "_parts", ""))
     query = (
-        line_changes(line_stream(spark, source, files_per_batch), spec)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint("customer_spend"))
-        .foreachBatch(_update_totals(parts, totals))
+        line_stream(spark, source, files_per_batch)
+        .writeStream.option("checkpointLocation", run.checkpoint("customer_spend"))
+        .foreachBatch(_update_totals(lines, parts, totals, spec))
         .trigger(availableNow=True)
         .start()
     )

@@ -143,3 +143,12 @@ def test_customer_spend_follows_restatements(spark, scratch_dir):
         ("C-5", 2019, 100.0, 1, date(2019, 12, 30)), ("C-1", 2021, 50.0, 1, date(2021, 5, 1)), ("C-2", 2020, 200.0, 1, date(2020, 6, 1)),
         ("C-3", 2020, 0.0, 2, date(2020, 7, 1)), (None, 2020, None, 1, date(2020, 7, 1)),
     ], key=repr)
+
+
+def test_customer_spend_keeps_its_lines_in_files(spark, scratch_dir):
+    """The lines seen so far lie in files, not in a state store that has to hold every row id in memory."""
+    src, run = os.path.join(scratch_dir, "src"), intake.StreamRun(os.path.join(scratch_dir, "run"))
+    os.makedirs(src)
+    _drop(src, "f1.csv", dt.datetime(2024, 3, 1, 9, tzinfo=UTC), [tuple(r) for r in GOLDEN_LINES])
+    assert run_customer_spend(spark, src, run, line_spec(spark)).count() > 0
+    assert not os.path.exists(os.path.join(run.checkpoint("customer_spend"), "state"))
