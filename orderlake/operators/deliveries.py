@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlake.functions.parsing import normalize_header_name, normalize_header_text
-from orderlake.session import ship_package
+from orderlake.session import parts_for, ship_package
 
 # The 21 raw record fields in standard CSV order (the record content).
 RECORD_FIELDS = [
@@ -78,9 +78,13 @@ def current_order_lines(raw: DataFrame, landing: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Record contents delivered two or more times, with copies and distinct files."""
+    """Record contents delivered two or more times, with copies and distinct files.
+
+    Equal records are brought together once, in parts that one task can hold, and both counts are taken there.
+    """
     return (
-        raw.groupBy(*RECORD_FIELDS)
+        raw.repartition(parts_for(raw), *RECORD_FIELDS)
+        .groupBy(*RECORD_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
         .where(F.col("copies") >= 2)
     )
