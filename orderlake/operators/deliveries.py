@@ -96,13 +96,16 @@ def _null_marked(c: str) -> Column:
 
 
 def record_fingerprints(raw: DataFrame) -> DataFrame:
-    """Distinct records per file with two independent 64-bit hashes of their content."""
+    """Distinct records per file as two independent 64-bit hashes of their content.
+
+    Records are told apart by the 128 bits, so only these move, not the text.
+    """
     marked = [_null_marked(c) for c in RECORD_FIELDS]
-    return raw.select("source_file", *RECORD_FIELDS).distinct().select(
+    return raw.select(
         "source_file",
         F.xxhash64(*marked).alias("h1"),
         F.xxhash64(F.lit("second"), *marked).alias("h2"),
-    )
+    ).distinct()
 
 
 def redelivered_files(raw: DataFrame, landing: DataFrame) -> DataFrame:

@@ -10,7 +10,11 @@ import pytest
 
 from orderlake import jobs
 from orderlake.operators import marts
+from orderlake.operators.deliveries import exact_duplicate_lines, record_fingerprints
 from orderlake.orders import OrderData
+from orderlake.plans.erasure import by_id
+from orderlake.sources.landing import records_by_name
+from tests.fixtures import GOLDEN_LINES, line_spec, raw_lines
 
 
 def plan_text(df) -> str:
@@ -60,3 +64,31 @@ def test_row_counts_need_no_wide_join(spark, data_root):
 def test_latest_year_side_is_broadcast(data):
     text = plan_text(marts.in_latest_year(data.sales, marts.latest_year(data.dates)))
     assert "BroadcastExchange" in text and "LeftSemi" in text
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_erasure_leaves_records_in_place(spark):
+    lines = raw_lines(spark, [tuple(r) for r in GOLDEN_LINES])
+    kept = by_id(lines, "customer_id", ["nobody"], "left_anti")
+    assert "hashpartitioning" not in _plan(kept) and kept.count() == len(GOLDEN_LINES)
+
+
+def test_delivered_fields_are_decoded_by_one_expression(spark):
+    spec = line_spec(spark)
+    raw = spark.createDataFrame([("a.csv", ["1"])], "source_file string, _fields array<string>")
+    files = spark.createDataFrame([("a.csv", "Row ID", None)], "file_name string, header_text string, encoding string")
+    records = records_by_name(raw, files, spec)
+    assert _plan(records).count("Encode") == 1 and records.first()["row_id"] == "1"
+
+
+def test_repeated_records_are_brought_together_once(spark):
+    plan = _plan(exact_duplicate_lines(raw_lines(spark, [tuple(r) for r in GOLDEN_LINES])))
+    assert plan.count("Exchange ") == 1
+
+
+def test_only_hashes_of_records_move_to_tell_files_apart(spark):
+    plan = _plan(record_fingerprints(raw_lines(spark, [tuple(r) for r in GOLDEN_LINES])))
+    assert "hashpartitioning(source_file" in plan and "product_name" not in plan.split("hashpartitioning")[1].split("\n")[0]
