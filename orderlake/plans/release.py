@@ -71,7 +71,7 @@ def release_gold(catalog: Catalog, current: DataFrame, spec: LineSpec) -> dict[s
     }
     tables = catalog.write_all({(layer, name): df for name, df in dimensions.items()})
     fact = silver.fact_orders(cleaned)
-    shared = [one_row_per_key(gold.rows_of_shared_keys(d)) for d in (silver.dim_customers(cleaned), silver.dim_products(cleaned))]
+    shared = [one_row_per_key(gold.rows_of_shared_keys(cleaned.select(*d))) for d in (silver.CUSTOMER_COLUMNS, silver.PRODUCT_COLUMNS)]
     tables["fact_sales"] = sales = catalog.write(gold.sales_of_lines(cleaned, *shared), layer, "fact_sales")
     spend = marts.customer_spend(marts.in_latest_year(sales, marts.latest_year(tables["dim_date"])))
     built = zip(GOLD_MARTS, (marts.profitability(sales), marts.shipping_performance(sales), marts.top_customers(spend)))

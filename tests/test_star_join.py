@@ -29,3 +29,10 @@ def test_lines_stay_in_place_and_equal_the_star_join(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in text and "hashpartitioning" not in text
+
+
+def test_rows_of_shared_keys_come_from_repeated_lines(spark):
+    """Repeats are no further rows, a NULL differs from a value beside it, and NULL keys are left out."""
+    lines = [("a", "x", None), ("a", "x", None), ("b", "x", None), ("b", None, "x"), ("b", "x", None), (None, "x", "y"), (None, "y", "x")]
+    found = gold.rows_of_shared_keys(spark.createDataFrame(lines, "key string, one string, two string"))
+    assert sorted(map(tuple, found.collect()), key=repr) == [("b", "x", None), ("b", None, "x")]
