@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.session import cut_lineage
+from orderlake.session import cut_lineage, materialize
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -64,21 +64,20 @@ def customer_identity_resolution(cleaned: DataFrame) -> DataFrame:
 
     Keys that share a raw customer id are linked to the smallest key of that id,
     so an id used by very many keys adds one edge per key. The lines are read
-    once: the distinct (key, id) pairs are checkpointed.
+    once: the distinct (key, id) pairs are stored in the order of the keys. A key's number is
+    the place of its first pair, and the graph links these numbers, which are far shorter than keys.
     """
-    uses = cut_lineage(
-        cleaned.select(F.col("customer_key").alias("node"), F.col("customer_id_raw").alias("link")).distinct()
-    )
-    hubs = uses.where(F.col("link").isNotNull()).groupBy("link").agg(F.min("node").alias("hub"))
-    components = connected_components(uses.join(hubs, "link").select("node", "hub"))
-    labels = (
-        uses.select("node").distinct().join(components, "node", "left")
-        .select("node", F.coalesce("component", "node").alias("label"))
-    )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("customer_key"), F.col("label").alias("entity_id"), "entity_size"
-    )
+    pairs = cleaned.select("customer_key", F.col("customer_id_raw").alias("link")).distinct().orderBy("customer_key")
+    placed = pairs.withColumn("_place", F.monotonically_increasing_id())
+    uses = materialize(placed.withColumn("node", F.min("_place").over(Window.partitionBy("customer_key"))), "customer-keys")
+    keys = uses.where(F.col("_place") == F.col("node")).select("node", "customer_key")
+    links = uses.where(F.col("link").isNotNull()).select("node", "link")
+    hubs = links.groupBy("link").agg(F.min("node").alias("hub"))
+    components = connected_components(links.join(hubs, "link").select("node", "hub"))
+    members = keys.join(components, "node", "left").select("customer_key", F.coalesce("component", "node").alias("entity"))
+    sizes = members.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_size"))
+    named = sizes.join(keys.select(F.col("node").alias("entity"), F.col("customer_key").alias("entity_id")), "entity")
+    return members.join(named, "entity").select("customer_key", "entity_id", "entity_size")
 
 
 # DuckDB reference: brute-force reachability over keys sharing an id (recursive CTE).

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from orderlake.operators import graph
 from orderlake.operators.graph import connected_components
 
 
@@ -17,3 +18,13 @@ def test_long_chain_star_and_loops(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_keys_are_linked_by_number(spark, monkeypatch):
+    """Keys that share an id, also through other keys, are one entity; the graph holds numbers instead of long keys."""
+    seen = []
+    monkeypatch.setattr(graph, "connected_components", lambda edges: seen.append(edges.dtypes) or connected_components(edges))
+    lines = [("d", "1"), ("c", "1"), ("c", "2"), ("b", "2"), ("b", "2"), ("e", None), ("a", None), ("f", "3")]
+    found = graph.customer_identity_resolution(spark.createDataFrame(lines, "customer_key string, customer_id_raw string"))
+    assert {tuple(r) for r in found.collect()} == {("b", "b", 3), ("c", "b", 3), ("d", "b", 3), ("a", "a", 1), ("e", "e", 1), ("f", "f", 1)}
+    assert found.count() == 6 and {kind for _, kind in seen[0]} == {"bigint"}
