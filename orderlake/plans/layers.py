@@ -104,12 +104,12 @@ def promote_dimensions(
 def gold_build(catalog: Catalog, replace_schema: bool = False) -> JobResult:
     """Star-join the stored silver tables into fact_sales and build the marts and KPIs.
 
-    The planner knows the stored dimensions' sizes and broadcasts those under Spark's
-    threshold; larger ones are joined by sort-merge with AQE's skew handling.
+    Products and dates are broadcast up to ``gold.BROADCAST_ROWS`` rows, so that lines move
+    once at most, for their customers. Of larger dimensions the planner knows the stored size.
     """
     tables = promote_dimensions(catalog, GOLD_DIMENSIONS, replace_schema)
-    dims = [tables[t] for t in ("dim_customer", "dim_product", "dim_date")]
-    sales = gold.fact_sales(catalog.read("silver", "fact_orders"), *dims)
+    small = [gold.broadcast_if_small(tables[t]) for t in ("dim_product", "dim_date")]
+    sales = gold.fact_sales(catalog.read("silver", "fact_orders"), tables["dim_customer"], *small)
     tables["fact_sales"] = sales = catalog.write(sales, "gold", "fact_sales", replace_schema=replace_schema)
     latest = marts.latest_year(tables["dim_date"])
     built = {

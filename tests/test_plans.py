@@ -9,10 +9,12 @@ import os
 import pytest
 
 from orderlake import jobs
-from orderlake.operators import marts
+from orderlake.operators import gold, marts
 from orderlake.operators.deliveries import exact_duplicate_lines, record_fingerprints
 from orderlake.orders import OrderData
+from orderlake.plans import layers
 from orderlake.plans.erasure import by_id
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.landing import records_by_name
 from tests.fixtures import GOLDEN_LINES, line_spec, raw_lines
 
@@ -92,3 +94,19 @@ def test_repeated_records_are_brought_together_once(spark):
 def test_only_hashes_of_records_move_to_tell_files_apart(spark):
     plan = _plan(record_fingerprints(raw_lines(spark, [tuple(r) for r in GOLDEN_LINES])))
     assert "hashpartitioning(source_file" in plan and "product_name" not in plan.split("hashpartitioning")[1].split("\n")[0]
+
+
+def test_gold_build_moves_lines_for_their_customers_only(spark, scratch_dir, monkeypatch):
+    """Products and dates are sent to the lines, even when they are over Spark's own broadcast threshold."""
+    catalog, plans = Catalog(spark, scratch_dir, prefix="gm_"), []
+    catalog.ensure_layers()
+    layers.silver_build(catalog, raw_lines(spark), line_spec(spark))
+    joined = gold.fact_sales
+    monkeypatch.setattr(gold, "fact_sales", lambda *a: plans.append(joined(*a)) or plans[-1])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        layers.gold_build(catalog)
+        text = plan_text(plans[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin LeftOuter") >= 2 and "hashpartitioning(product_key" not in text
