@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.functions.keys import hash_key
 from orderlake.plans import layers
 from orderlake.sources.catalog import Catalog, SchemaChangeError
 from orderlake.sources.landing import read_landing
@@ -144,3 +145,11 @@ def test_all_layers_twice_same_counts(spark, scratch_dir):
     assert runs[0]["bronze.raw_order_lines"] == 8
     assert runs[0]["silver.fact_orders"] == 6 and runs[0]["gold.fact_sales"] == 6
     assert len(runs[0]) == 12
+
+
+def test_stored_keys_take_half_their_text(spark):
+    """A hashed key has 64 characters, each of which tells four bits."""
+    catalog = Catalog.fresh(spark, "keys")
+    stored = catalog.write(spark.range(20_000).select(hash_key(F.col("id").cast("string")).alias("key")), "gold", "keys")
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles())
+    assert stored.count() == 20_000 and size < 45 * 20_000
