@@ -5,12 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from orderlake import jobs
-from orderlake.operators import gold, marts
+from orderlake.operators import gold, marts, silver
 from orderlake.operators.deliveries import exact_duplicate_lines, record_fingerprints
+from orderlake.operators.typed_lines import typed_order_lines
 from orderlake.orders import OrderData
 from orderlake.plans import layers
 from orderlake.plans.erasure import by_id
@@ -110,3 +112,14 @@ def test_gold_build_moves_lines_for_their_customers_only(spark, scratch_dir, mon
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("BroadcastHashJoin LeftOuter") >= 2 and "hashpartitioning(product_key" not in text
+
+
+def test_sales_lines_compile_in_short_methods(spark):
+    """The JVM leaves methods of over 8,000 bytes uncompiled, which makes every line several times slower."""
+    spec = line_spec(spark)
+    cleaned = silver.cleaned_lines(typed_order_lines(raw_lines(spark, GOLDEN_LINES), spec), spec.defaults)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        gold.sales_of_lines(cleaned).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8000
